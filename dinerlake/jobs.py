@@ -294,9 +294,9 @@ def linked_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of distinct entity names with trigram similarity at or above 0.5."""
+    """Pairs of distinct entity names with trigram similarity of at least 0.8."""
     build = ListingBuild.from_dir(spark, data_dir)
-    return similar_name_pairs(build.golden, threshold=0.5)
+    return similar_name_pairs(build.golden, threshold=0.8, workdir=build.path("fuzzy"))
 
 
 # --- enrichment ------------------------------------------------------------------------

@@ -119,6 +119,7 @@ def load_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     Empty cells and the bare word ``null`` become NULL; coordinates are then
     cast to decimal(38,18) keeping their full written precision.
 
+    Records end with LF; a CR or CRLF inside a quoted cell is kept as written.
     ``multiLine`` files cannot be split inside, so parallelism comes from the
     number of files.
     """
@@ -129,6 +130,7 @@ def load_listing_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("nullValue", "\u0000never\u0000")
