@@ -321,7 +321,7 @@ def provider_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _provider_status(spark: SparkSession, data_dir: str, build: ListingBuild) -> DataFrame:
     return N.provider_enrichment_status(
-        build.golden, build.crosswalk, build.clean, _table(spark, data_dir, "provider_responses"), build.ctx
+        build.golden, build.keyed, _table(spark, data_dir, "provider_responses"), build.ctx
     )
 
 
@@ -334,9 +334,7 @@ def provider_enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_entity_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension with ratings from the provider's latest success."""
     build = ListingBuild.from_dir(spark, data_dir)
-    enriched = N.provider_enriched(
-        build.golden, build.crosswalk, build.clean, _table(spark, data_dir, "provider_responses"), build.ctx
-    )
+    enriched = N.provider_enriched(build.keyed, _table(spark, data_dir, "provider_responses"), build.ctx)
     return _stored(spark, D.entity_dimension(build.golden, enriched, build.ctx), R.DIMENSION)
 
 

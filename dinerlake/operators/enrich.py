@@ -134,35 +134,37 @@ def provider_latest_response(responses: DataFrame) -> DataFrame:
     )
 
 
-def entity_slugs(crosswalk: DataFrame, clean: DataFrame) -> DataFrame:
-    """Distinct (restaurant_id, slug) pairs: the business ids of each entity's records."""
+def entity_slugs(keyed: DataFrame) -> DataFrame:
+    """Distinct (restaurant_id, slug) pairs: the business ids of each entity's records.
+
+    ``keyed`` holds clean records with their ``restaurant_id`` (the crosswalk's
+    id, derived from the same columns), so no join on record ids is needed.
+    """
     return (
-        clean.where(F.col("yelp_business_id").isNotNull())
-        .select("raw_id", F.col("yelp_business_id").alias("biz_slug"))
-        .join(crosswalk.select("raw_id", "restaurant_id"), "raw_id")
-        .select("restaurant_id", "biz_slug")
+        keyed.where(F.col("yelp_business_id").isNotNull())
+        .select("restaurant_id", F.col("yelp_business_id").alias("biz_slug"))
         .distinct()
     )
 
 
-def entity_responses(crosswalk: DataFrame, clean: DataFrame, responses: DataFrame) -> DataFrame:
+def entity_responses(keyed: DataFrame, responses: DataFrame) -> DataFrame:
     """Provider responses reduced per entity: latest, attempts, last success and
     latest success. A response belongs to every entity having its slug."""
-    slugs = entity_slugs(crosswalk, clean)
     per_response = (
         responses.where(F.col("biz_slug").isNotNull())
-        .join(slugs, "biz_slug")
+        .join(entity_slugs(keyed), "biz_slug")
         .drop("biz_slug")
     )
     return latest_per_key(per_response, "restaurant_id")
 
 
 def provider_enrichment_status(
-    golden: DataFrame, crosswalk: DataFrame, clean: DataFrame, responses: DataFrame, ctx: RunContext
+    golden: DataFrame, keyed: DataFrame, responses: DataFrame, ctx: RunContext
 ) -> DataFrame:
     """Per golden entity: latest provider status, attempts, last success and error;
-    'pending' with 0 attempts when never requested."""
-    per_entity = entity_responses(crosswalk, clean, responses)
+    'pending' with 0 attempts when never requested. ``keyed`` holds the clean
+    records with their entity ids (see ``resolve.keyed_records``)."""
+    per_entity = entity_responses(keyed, responses)
     ts = F.lit(ctx.run_ts).cast("timestamp")
     joined = golden.select("restaurant_id").join(per_entity, "restaurant_id", "left")
     return joined.select(
@@ -176,12 +178,10 @@ def provider_enrichment_status(
     )
 
 
-def provider_enriched(
-    golden: DataFrame, crosswalk: DataFrame, clean: DataFrame, responses: DataFrame, ctx: RunContext
-) -> DataFrame:
+def provider_enriched(keyed: DataFrame, responses: DataFrame, ctx: RunContext) -> DataFrame:
     """Enriched rows from the latest successful provider response of each entity
     (greatest responded_at, then response_id); entities without one are absent."""
-    per_entity = entity_responses(crosswalk, clean, responses).where(F.col("latest_success").isNotNull())
+    per_entity = entity_responses(keyed, responses).where(F.col("latest_success").isNotNull())
     ts = F.lit(ctx.run_ts).cast("timestamp")
     return per_entity.select(
         "restaurant_id",

@@ -40,12 +40,11 @@ def attach_enrichment(golden: DataFrame, enriched: DataFrame, key: str = "restau
 
     Unmatched entities keep NULL rating and count and get ``is_closed = false``.
     Both sides grow with the data, so no broadcast is forced; Spark picks the
-    join from size statistics and AQE re-plans at runtime. The enriched side is
-    expected to hold one row per key; it is reduced to one anyway, on the
-    join's own hash partitioning, so no entity is ever repeated.
+    join from size statistics and AQE re-plans at runtime. The enriched side
+    must hold at most one row per key (every enriched table built here does,
+    and the declared unique check on it says so), so no entity is repeated.
     """
     right = enriched.select(key, "yelp_rating", "yelp_review_count", F.col("is_closed").alias("_closed"))
-    right = right.dropDuplicates([key])
     return golden.join(right, key, "left").withColumn(
         "is_closed", F.coalesce(F.col("_closed"), F.lit(False))
     ).drop("_closed")

@@ -315,6 +315,37 @@ CHECK_UNIQUE_SQL = _with_clean(
        GROUP BY match_key HAVING count(*) > 1"""
 )
 
+# Latest provider status per entity: an entity's slugs are its records' business
+# ids; a response belongs to every entity having its slug; never-requested
+# entities are 'pending'.
+_PROVIDER_STATUS_TAIL = """, ent AS (
+       SELECT coalesce(match_key, 'row:' || CAST(row_number() OVER () AS VARCHAR)) AS ekey, yelp_business_id FROM keyed),
+     entities AS (SELECT DISTINCT ekey FROM ent),
+     slugs AS (SELECT DISTINCT ekey, yelp_business_id AS biz_slug FROM ent WHERE yelp_business_id IS NOT NULL),
+     responses AS (SELECT DISTINCT ON (response_id) * FROM provider_responses WHERE biz_slug IS NOT NULL),
+     per_entity AS (
+       SELECT s.ekey, r.status,
+              row_number() OVER (PARTITION BY s.ekey ORDER BY r.requested_at DESC, r.response_id DESC) AS rn
+       FROM slugs s JOIN responses r USING (biz_slug)),
+     status AS (
+       SELECT e.ekey, coalesce(p.status, 'pending') AS status
+       FROM entities e LEFT JOIN (SELECT * FROM per_entity WHERE rn = 1) p USING (ekey)),
+     counts AS (
+       SELECT count(*) AS total,
+              count(*) FILTER (WHERE status = 'success') AS success_count,
+              count(*) FILTER (WHERE status = 'failed') AS failed_count,
+              count(*) FILTER (WHERE status = 'pending') AS pending_count
+       FROM status)
+"""
+
+STATUS_COUNTS_SQL = _with_clean(_PROVIDER_STATUS_TAIL + "SELECT * FROM counts")
+
+ENRICHMENT_RATES_SQL = _with_clean(
+    _PROVIDER_STATUS_TAIL
+    + f"SELECT {_pct('success_count', 'total')} AS enrichment_success_rate, "
+    f"{_pct('failed_count', 'total')} AS enrichment_failed_rate, pending_count AS enrichment_pending_count FROM counts"
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_name": NORMALIZE_NAME_SQL,
@@ -353,4 +384,6 @@ REFERENCE_SQL: dict[str, str] = {
     "confidence_distribution": CONFIDENCE_DISTRIBUTION_SQL,
     "stream_daily_listing_counts": STREAM_DAILY_LISTING_COUNTS_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
+    "status_counts": STATUS_COUNTS_SQL,
+    "enrichment_rates": ENRICHMENT_RATES_SQL,
 }
