@@ -209,8 +209,9 @@ def with_clean_columns(
 ) -> DataFrame:
     """All clean columns added to bronze-shaped rows, keeping the input columns.
 
-    Each parsed value is computed once as a named column and reused, so the
-    regular expressions run once per record.
+    Every regular expression runs once per record: its result is a named
+    column of an earlier projection, which Catalyst does not inline into
+    later ones because the expression is not cheap to repeat.
     """
     price = F.col("restaurant_price_range")
     step1 = df.withColumns(
@@ -220,7 +221,9 @@ def with_clean_columns(
             "address_clean": text.clean_address("restaurant_address"),
             "phone_e164": text.phone_e164(text.digits_only("restaurant_phone")),
             "phone_country": F.lit("CA"),
-            "price_kind": text.price_kind(price),
+            "_kind": text.price_kind(price),
+            "_range_text": text.price_range_text(price),
+            "_price_digits": text.all_digits_int(price),
             "website_domain": text.website_domain("restaurant_website"),
             "yelp_url_valid": text.listing_url_valid("restaurant_yelp_url"),
             "yelp_business_id": text.business_id("restaurant_yelp_url"),
@@ -229,36 +232,56 @@ def with_clean_columns(
             "geo_valid": text.geo_valid("restaurant_latitude", "restaurant_longitude", bbox),
         }
     )
-    kind = F.col("price_kind")
-    lo, hi = text.price_bounds(price, kind)
     step2 = step1.withColumns(
         {
-            "full_postal_code": text.postal_code("address_clean"),
+            "_upper_address": F.upper(F.col("address_clean")),
+            "_lo_text": F.split_part(F.col("_range_text"), F.lit("-"), F.lit(1)),
+            "_hi_text": F.split_part(F.col("_range_text"), F.lit("-"), F.lit(2)),
             "phone_valid": F.col("phone_e164").isNotNull(),
-            "price_min": lo,
-            "price_max": hi,
         }
     )
+    kind = F.col("_kind")
     step3 = step2.withColumns(
         {
-            "fsa": text.fsa("address_clean", F.col("full_postal_code")),
+            "_postal": F.regexp_substr(F.col("_upper_address"), F.lit(text.POSTAL_CODE_PATTERN)),
+            "_lo": F.when(kind == "under", F.lit(0))
+            .when(kind == "range", F.col("_lo_text").try_cast("int"))
+            .when(kind == "plus", F.col("_price_digits")),
+            "_hi": F.when(kind == "under", F.col("_price_digits")).when(
+                kind == "range", F.col("_hi_text").try_cast("int")
+            ),
+        }
+    )
+    lo, hi = F.col("_lo"), F.col("_hi")
+    readable = (
+        F.when(kind == "under", hi.isNotNull())
+        .when(kind == "range", lo.isNotNull() & hi.isNotNull())
+        .when(kind == "plus", lo.isNotNull())
+        .otherwise(F.lit(False))
+    )
+    step4 = step3.withColumns(
+        {
+            "full_postal_code": F.concat(
+                F.left(F.col("_postal"), F.lit(3)), F.lit(" "), F.right(F.col("_postal"), F.lit(3))
+            ),
+            "fsa": F.coalesce(
+                F.left(F.col("_postal"), F.lit(3)),
+                F.regexp_substr(F.col("_upper_address"), F.lit(text.FSA_PATTERN)),
+            ),
+            "price_min": F.when(readable, lo),
+            "price_max": F.when(readable, hi),
             "price_band": F.when(
-                F.col("price_min").isNotNull() | F.col("price_max").isNotNull(),
+                readable,
                 F.when(kind == "under", F.lit("Under $10"))
-                .when(
-                    kind == "range",
-                    F.concat(F.lit("$"), *_range_field_texts(price)),
-                )
+                .when(kind == "range", F.concat(F.lit("$"), F.col("_lo_text"), F.lit("-"), F.col("_hi_text")))
                 .when(kind == "plus", F.lit("$61+")),
             ),
         }
     )
-    return step3.withColumn("dq_flags", flags_struct())
-
-
-def _range_field_texts(price):
-    lo_text, hi_text = text.price_fields(price)
-    return lo_text, F.lit("-"), hi_text
+    out = step4.withColumn("dq_flags", flags_struct())
+    return out.drop(
+        "_kind", "_range_text", "_price_digits", "_upper_address", "_lo_text", "_hi_text", "_postal", "_lo", "_hi"
+    )
 
 
 def clean_listings(

@@ -16,7 +16,7 @@ from dinerlake.operators.clean import CLEAN_COLUMNS, with_clean_columns
 from dinerlake.operators.enrich import enrichment_status, placeholder_attributes
 from dinerlake.operators.ingest import BRONZE_COLUMNS, stamp_ingestion
 from dinerlake.operators.resolve import golden_records, keyed_records, record_crosswalk
-from dinerlake.sources.tables import materialize, read_table
+from dinerlake.sources.tables import materialize, read_table, spread_small_input
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -49,7 +49,7 @@ class ListingBuild:
     @cached_property
     def stamped(self) -> DataFrame:
         """The feed with raw_id, load_batch_id and ingested_at, stored once."""
-        return materialize(stamp_ingestion(self.feed, self.ctx), self.path("stamped"))
+        return materialize(stamp_ingestion(spread_small_input(self.feed), self.ctx), self.path("stamped"))
 
     @property
     def bronze(self) -> DataFrame:

@@ -20,7 +20,7 @@ from dinerlake.operators.ingest import bronze_rows
 from dinerlake.operators.marts import entity_dimension
 from dinerlake.operators.quality import quality_snapshot
 from dinerlake.operators.resolve import golden_records, record_crosswalk
-from dinerlake.sources.tables import read_table, write_table
+from dinerlake.sources.tables import read_table, spread_small_input, write_table
 
 BRONZE = "bronze_restaurants_raw"
 CLEAN = "silver_restaurants_clean"
@@ -70,7 +70,7 @@ def build_table(
     if name == BRONZE:
         if source is None:
             raise ValueError("bronze is built from the delivered listings; pass source")
-        df = bronze_rows(source, ctx)
+        df = bronze_rows(spread_small_input(source), ctx)
     else:
         inputs = [read_table(spark, table_path(out_dir, t)) for t in TABLE_INPUTS[name]]
         df = _builders(ctx)[name](*inputs)
