@@ -84,32 +84,38 @@ def exact_duplicate_listings(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_entities(keyed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Distinct match keys per UTC delivery month, estimated with HyperLogLog++.
+def approx_distinct(col: str, lg_config_k: int = 16) -> Column:
+    """Estimated distinct count of ``col`` from a DataSketches HLL sketch.
 
-    Per-month sketches are merged map-side, so no month's keys are ever
-    gathered. ``rsd`` 0.005 puts a 2% error at four standard deviations.
+    Sketches are merged map-side, so no group's values are ever gathered.
+    Small groups stay in the sketch's exact coupon list, and large ones use
+    2^lg_config_k registers (relative standard error about 0.4% at 16).
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k)).cast("double")
+
+
+def approx_monthly_entities(keyed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct match keys per UTC delivery month, estimated."""
     month = F.trunc(utc_date("delivered_at"), "month")
     return keyed.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("match_key", rsd).cast("double").alias("entities_estimate"),
+        approx_distinct("match_key", lg_config_k).alias("entities_estimate"),
     )
 
 
-def approx_fsa_entities(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_fsa_entities(keyed: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Distinct entities per forward sortation area (NULL area as one row), estimated."""
     return keyed.groupBy("fsa").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.approx_count_distinct("restaurant_id", rsd).cast("double").alias("entities_estimate"),
+        approx_distinct("restaurant_id", lg_config_k).alias("entities_estimate"),
     )
 
 
-def approx_dedup_rate(keyed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """The dedup rate from an approximate distinct count of match keys."""
+def approx_dedup_rate(keyed: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """The dedup rate from an estimated distinct count of match keys."""
     agg = keyed.agg(
         F.count(F.lit(1)).alias("raw_count"),
-        F.approx_count_distinct("match_key", rsd).cast("double").alias("entities_estimate"),
+        approx_distinct("match_key", lg_config_k).alias("entities_estimate"),
     )
     return agg.select(
         "raw_count",
