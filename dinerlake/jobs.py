@@ -264,6 +264,11 @@ def hot_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.hot_match_keys(ListingBuild.from_dir(spark, data_dir).clean)
 
 
+def entity_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct names, addresses, phones and business ids merged into each entity."""
+    return E.entity_merge_audit(ListingBuild.from_dir(spark, data_dir).keyed)
+
+
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored golden entity table."""
     build = ListingBuild.from_dir(spark, data_dir)

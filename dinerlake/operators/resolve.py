@@ -248,3 +248,22 @@ def _rank_window():
     from pyspark.sql import Window
 
     return Window.orderBy(F.col("record_count").desc(), F.col("match_key").asc())
+
+
+def entity_merge_audit(keyed: DataFrame) -> DataFrame:
+    """Per entity: how many distinct names, addresses, phones and business ids
+    were merged into it, to find entities that joined unrelated businesses
+    (a shared central phone merges whole chains).
+
+    Distinct counts are exact; Spark plans them as one expanded aggregation
+    over (entity, value) pairs, pre-aggregated map-side, so a hot entity is
+    spread over many tasks before its final count.
+    """
+    return keyed.groupBy("restaurant_id").agg(
+        F.min("match_tier").cast("int").alias("match_tier"),
+        F.count(F.lit(1)).alias("source_count"),
+        F.countDistinct("name_clean").alias("distinct_names"),
+        F.countDistinct("address_clean").alias("distinct_addresses"),
+        F.countDistinct("phone_e164").alias("distinct_phones"),
+        F.countDistinct("yelp_business_id").alias("distinct_business_ids"),
+    )

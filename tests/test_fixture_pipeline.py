@@ -178,3 +178,12 @@ def test_checks_report_the_missing_name(spark, clean, golden):
     only_golden = Q.run_checks(tables, suite, select="silver_restaurants_golden").collect()
     assert sorted(r.check_id for r in only_golden) == [7, 8, 9]
     assert Q.run_checks(tables, suite, select="Silver_Restaurants_Golden").count() == 0
+
+
+def test_merge_audit_counts_distinct_attributes(clean):
+    audit = by_id(E.entity_merge_audit(E.keyed_records(clean)), "restaurant_id")
+    pizza = audit["ba99b419-895a-5333-a1ef-e6971001c8a0"]
+    assert (pizza.match_tier, pizza.source_count, pizza.distinct_names, pizza.distinct_addresses,
+            pizza.distinct_phones, pizza.distinct_business_ids) == (1, 3, 2, 2, 1, 1)
+    nobody = audit["ce78541b-2ffe-5f91-a64d-86ef271e6eeb"]
+    assert (nobody.match_tier, nobody.distinct_names, nobody.distinct_addresses) == (4, 0, 0)
