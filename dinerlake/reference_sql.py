@@ -346,6 +346,26 @@ ENRICHMENT_RATES_SQL = _with_clean(
     f"{_pct('failed_count', 'total')} AS enrichment_failed_rate, pending_count AS enrichment_pending_count FROM counts"
 )
 
+# Golden entities keyed by phone, name and address, or name (the entities whose
+# ids do not depend on random row ids), with every surviving attribute.
+GOLDEN_FIXED_ENTITIES_SQL = _with_clean(
+    f"""SELECT {_uuid5('match_key')} AS restaurant_id,
+         max(name_clean) AS canonical_name, max(address_clean) AS canonical_address,
+         max(phone_e164) AS canonical_phone_e164, max(website_domain) AS canonical_website_domain,
+         max(yelp_business_id) AS canonical_yelp_url, max(latitude) AS canonical_latitude,
+         max(longitude) AS canonical_longitude,
+         array_agg(DISTINCT category ORDER BY category NULLS LAST) AS categories,
+         max(price_band) AS price_band, min(price_min) AS price_min, max(price_max) AS price_max,
+         CAST((CASE WHEN max(name_clean) IS NOT NULL THEN 20 ELSE 0 END
+          + CASE WHEN max(address_clean) IS NOT NULL THEN 20 ELSE 0 END
+          + CASE WHEN max(phone_e164) IS NOT NULL THEN 20 ELSE 0 END
+          + CASE WHEN max(latitude) IS NOT NULL AND max(longitude) IS NOT NULL THEN 20 ELSE 0 END
+          + CASE WHEN max(website_domain) IS NOT NULL OR max(yelp_business_id) IS NOT NULL THEN 20 ELSE 0 END)
+          AS INTEGER) AS confidence_score,
+         count(*) AS source_count
+       FROM keyed WHERE match_tier < 4 GROUP BY match_key"""
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_name": NORMALIZE_NAME_SQL,

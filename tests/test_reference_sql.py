@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from dinerlake import jobs
-from dinerlake.reference_sql import REFERENCE_SQL
+from dinerlake.reference_sql import CLEAN_FEED_CTE, GOLDEN_FIXED_ENTITIES_SQL, REFERENCE_SQL
 from tests.compare import diff
 
 JOB_OF = {"read_table": jobs.read_table_job, "write_table": jobs.write_table_job}
@@ -41,3 +41,19 @@ def test_job_matches_reference_sql(spark, data_dir, duck, name):
     assert df.columns == cols
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, (only_spark, only_duck)
+
+
+def test_golden_entities_with_fixed_ids_match_reference_sql(spark, data_dir, duck):
+    cur = duck.execute(GOLDEN_FIXED_ENTITIES_SQL)
+    cols = [c[0] for c in cur.description]
+    want = cur.fetchall()
+    golden = jobs.golden_records(spark, data_dir)
+    fixed_ids = {r[0] for r in want}
+    got = [r for r in golden.select(*cols).collect() if r.restaurant_id in fixed_ids]
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)
+    # Every other entity is one record keyed by its random row id.
+    others = golden.where(~golden.restaurant_id.isin(list(fixed_ids)))
+    assert others.where("source_count != 1").count() == 0
+    tier4 = duck.execute("WITH " + CLEAN_FEED_CTE + "SELECT count(*) FROM keyed WHERE match_tier = 4").fetchone()[0]
+    assert others.count() == tier4
