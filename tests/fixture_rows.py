@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from dinerlake.context import RunContext
-from dinerlake.sources.tables import LISTING_SCHEMA
+from dinerlake.sources.tables import FEED_SCHEMA, LISTING_SCHEMA
 
 CTX = RunContext("test-run", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
 
@@ -42,3 +42,22 @@ ROWS = [
 
 def bronze(spark):
     return spark.createDataFrame(ROWS, BRONZE_SCHEMA)
+
+
+def made_up_feed(spark):
+    """The nine fixture listings spread over three files, with one exact copy
+    and one redelivery (made up for the tests)."""
+    utc = dt.timezone.utc
+    files = [
+        ("f1.csv", dt.datetime(2024, 1, 10, tzinfo=utc)),
+        ("f2.csv", dt.datetime(2024, 1, 20, tzinfo=utc)),
+        ("f3.csv", dt.datetime(2024, 2, 1, tzinfo=utc)),
+    ]
+    rows = []
+    for i, r in enumerate(ROWS):
+        f, at = files[i % 3]
+        observed = at - dt.timedelta(days=2 if i != 4 else 30)
+        rows.append((i, f, f"batch-{f}", at, observed, *r[1:]))
+    rows.append(rows[0])
+    rows.append((1, "f3.csv", "batch-f3.csv", files[2][1], rows[1][4], *ROWS[1][1:]))
+    return spark.createDataFrame(rows, FEED_SCHEMA)

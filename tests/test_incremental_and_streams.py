@@ -16,28 +16,12 @@ from dinerlake.plans.incremental import BronzeAppender, GoldenUpserter, delivery
 from dinerlake.plans.history import HISTORY_SCHEMA, append_history, daily_snapshots
 from dinerlake.operators.resolve import keyed_records
 from dinerlake.operators.clean import with_clean_columns
-from dinerlake.sources.tables import FEED_SCHEMA
 from dinerlake.streaming import streams
-from tests.fixture_rows import ROWS
+from tests.fixture_rows import made_up_feed
 
 UTC = dt.timezone.utc
 
 
-def made_up_feed(spark):
-    """The nine fixture listings spread over three files, with one exact copy
-    and one redelivery (made up for the tests)."""
-    files = [("f1.csv", dt.datetime(2024, 1, 10, tzinfo=UTC)), ("f2.csv", dt.datetime(2024, 1, 20, tzinfo=UTC)),
-             ("f3.csv", dt.datetime(2024, 2, 1, tzinfo=UTC))]
-    rows = []
-    for i, r in enumerate(ROWS):
-        f, at = files[i % 3]
-        observed = at - dt.timedelta(days=2 if i != 4 else 30)
-        rows.append((i, f, f"batch-{f}", at, observed, *r[1:]))
-    rows.append(rows[0])
-    rows.append((1, "f3.csv", "batch-f3.csv", files[2][1], rows[1][4], *ROWS[1][1:]))
-    return spark.createDataFrame(rows, FEED_SCHEMA)
-
-
 def bronze_multiset(df):
     return Counter(tuple(r) for r in df.drop("raw_id", "load_batch_id", "ingested_at").collect())
 
