@@ -62,10 +62,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _converged(e: DataFrame) -> bool:
     """True when the edges form stars: each node has at most one smaller
-    neighbour and no smaller end is itself a larger end."""
-    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    chained = e.select(F.col("lo").alias("x")).join(e.select(F.col("hi").alias("x")), "x", "left_semi")
-    return multi.limit(1).count() == 0 and chained.limit(1).count() == 0
+    neighbour and no smaller end is itself a larger end. One aggregation per
+    node over both ends of every edge."""
+    ends = e.select(F.col("hi").alias("x"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("x"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_node = ends.groupBy("x").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
+    bad = per_node.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, workdir: str, max_rounds: int = 64) -> DataFrame:
