@@ -57,3 +57,33 @@ def test_golden_entities_with_fixed_ids_match_reference_sql(spark, data_dir, duc
     assert others.where("source_count != 1").count() == 0
     tier4 = duck.execute("WITH " + CLEAN_FEED_CTE + "SELECT count(*) FROM keyed WHERE match_tier = 4").fetchone()[0]
     assert others.count() == tier4
+
+
+PROVIDER_RATINGS_SQL = "WITH " + CLEAN_FEED_CTE + """
+, ent AS (SELECT DISTINCT match_key, yelp_business_id AS biz_slug FROM keyed WHERE match_tier < 4),
+responses AS (SELECT DISTINCT ON (response_id) * FROM provider_responses WHERE status = 'success'),
+ranked AS (
+  SELECT e.match_key, r.rating, r.review_count, r.is_closed,
+         row_number() OVER (PARTITION BY e.match_key ORDER BY r.responded_at DESC NULLS LAST, r.response_id DESC) AS rn
+  FROM ent e JOIN responses r USING (biz_slug)),
+entities AS (SELECT DISTINCT match_key FROM keyed WHERE match_tier < 4)
+SELECT e.match_key, r.rating, r.review_count, coalesce(r.is_closed, false) AS is_closed
+FROM entities e LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (match_key)
+"""
+
+
+def test_provider_dimension_takes_the_latest_success(spark, data_dir, duck):
+    from pyspark.sql import functions as F
+
+    from dinerlake.functions.ids import uuid5
+
+    want = duck.execute(PROVIDER_RATINGS_SQL).fetchall()
+    keys = spark.createDataFrame([(r[0],) for r in want], "match_key string").select(
+        "match_key", uuid5(F.col("match_key")).alias("restaurant_id"))
+    ids = {r.restaurant_id: r.match_key for r in keys.collect()}
+    dim = jobs.provider_entity_dimension(spark, data_dir)
+    got = [(ids[r.restaurant_id], r.yelp_rating, r.yelp_review_count, r.is_closed)
+           for r in dim.select("restaurant_id", "yelp_rating", "yelp_review_count", "is_closed").collect()
+           if r.restaurant_id in ids]
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)
