@@ -18,7 +18,7 @@ ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from dinerlake.sources.tables import materialize
 TREES = 16
 DEPTH = 8
 MIN_DEPTH = 3
-NEIGHBOURS = 32
+NEIGHBOURS = 64
+BEST = 6
 SKETCH = 64
 
 
@@ -98,16 +99,17 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column(0),
                     batch.column(1),
                     sketch,
+                    batch.column(3),
                 ],
-                names=["tree", "prefix", "doc_id", "n_shingles", "sketch"],
+                names=["tree", "prefix", "doc_id", "n_shingles", "sketch", "root"],
             )
 
 
-def _neighbour_pairs(percent: int) -> callable:
-    """Pairs of rows at most NEIGHBOURS apart in a tree's order that may reach the similarity."""
-    # Far (5.5 standard deviations) below the agreement expected at the threshold.
+def _neighbour_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row, the BEST rows of other components among the NEIGHBOURS before it in its tree."""
+    # Five standard deviations below the agreement expected at the threshold.
     share = percent / 100
-    least = share - 5.5 * (share * (1 - share) / SKETCH) ** 0.5
+    least = share - 5 * (share * (1 - share) / SKETCH) ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -120,20 +122,30 @@ def _neighbour_pairs(percent: int) -> callable:
                 batch.column(2).to_numpy(),
                 batch.column(3).to_numpy(),
                 _rows_of(batch.column(4), SKETCH),
+                batch.column(5).to_numpy(),
             ]
             old = 0 if tail is None else len(tail[0])
-            tree, prefix, doc, size, sketch = new if tail is None else map(np.concatenate, zip(tail, new))
+            rows = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
+            tree, prefix, doc, size, sketch, root = rows
+            found = []
             for gap in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
                 right = np.arange(max(gap, old), len(doc))
                 left = right - gap
-                near = (tree[left] == tree[right]) & (prefix[left] == prefix[right]).all(axis=1)
+                near = (tree[left] == tree[right]) & (root[left] != root[right])
                 near &= 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
                 left, right = left[near], right[near]
-                near = (sketch[left] == sketch[right]).mean(axis=1) >= least
-                a, b = doc[left[near]], doc[right[near]]
-                if len(a):
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
-            tail = [x[-NEIGHBOURS:] for x in (tree, prefix, doc, size, sketch)]
+                near = (prefix[left] == prefix[right]).all(axis=1)
+                left, right = left[near], right[near]
+                alike = (sketch[left] == sketch[right]).mean(axis=1)
+                found.append((left[alike >= least], right[alike >= least], alike[alike >= least]))
+            if found:
+                left, right, alike = (np.concatenate(x) for x in zip(*found))
+                order = np.lexsort((-alike, right))
+                left, right = left[order], right[order]
+                place = np.arange(len(right)) - np.searchsorted(right, right)
+                a, b = doc[left[place < BEST]], doc[right[place < BEST]]
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
+            tail = [x[-NEIGHBOURS:] for x in rows]
 
     return run
 
@@ -156,53 +168,67 @@ def shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -> DataFrame:
-    """Per document row: doc_id, n_shingles, component_id and kept.
-
-    Documents are linked when their shingle sets have a Jaccard similarity of at
-    least ``percent`` hundredths. ``component_id`` is the least ``doc_id``
-    reachable over links; ``kept`` marks the row that stands for its component.
-    """
-    sigs = materialize(signatures(docs), f"{workdir}/signatures")
-    usable = sigs.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = usable.groupBy("n_shingles", "key_a", "key_b").agg(
-        F.min(F.struct("doc_id", "signature")).alias("first")
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (src, dst) of neighbours in some tree that lie in different components."""
+    trees = classes.select("rep", "n_shingles", "signature", "root").mapInArrow(
+        _tree_rows, "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
     )
-    classes = materialize(
-        classes.select("n_shingles", "key_a", "key_b", F.col("first.doc_id").alias("rep"), "first.signature"),
-        f"{workdir}/classes",
-    )
-    trees = classes.select("rep", "n_shingles", "signature").mapInArrow(
-        _tree_rows, "tree int, prefix binary, doc_id long, n_shingles long, sketch binary"
-    )
-    pairs = (
+    return (
         trees.repartitionByRange("tree", "prefix")
         .sortWithinPartitions("tree", "prefix")
         .mapInArrow(_neighbour_pairs(percent), "src long, dst long")
         .where("src < dst")
         .distinct()
     )
-    pairs = materialize(pairs, f"{workdir}/candidates")
-    wanted = materialize(
-        pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct(), f"{workdir}/compared"
-    )
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, workdir: str) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity."""
+    wanted = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), f"{workdir}/compared")
     sets = materialize(
         shingle_arrays(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")), f"{workdir}/sets"
     )
     shared = F.size(F.array_intersect("a", "b"))
-    links = (
+    return (
         pairs.join(sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a")), "src")
         .join(sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b")), "dst")
         .where(100 * shared >= percent * (F.size("a") + F.size("b") - shared))
         .select("src", "dst")
     )
-    roots = connected_components(links, f"{workdir}/components")
-    member = sigs.drop("signature").join(
-        classes.select("n_shingles", "key_a", "key_b", "rep"), ["n_shingles", "key_a", "key_b"], "left"
+
+
+def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -> DataFrame:
+    """Per document row: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked when their shingle sets have a Jaccard similarity of at
+    least ``percent`` hundredths. ``component_id`` is the least ``doc_id``
+    reachable over links; ``kept`` marks the row that stands for its component.
+    """
+    sigs = materialize(signatures(docs), f"{workdir}/signatures")
+    usable = sigs.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    keys = ["n_shingles", "key_a", "key_b"]
+    classes = usable.groupBy(*keys).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    classes = materialize(
+        classes.select(*keys, F.col("first.doc_id").alias("rep"), "first.signature"), f"{workdir}/classes"
     )
-    out = member.join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
+    roots, current, step = None, classes.withColumn("root", F.col("rep")), 0
+    while True:
+        step += 1
+        here = f"{workdir}/pass-{step}"
+        pairs = materialize(_candidates(current, percent), f"{here}/candidates")
+        links = materialize(_confirmed(docs, pairs, percent, here), f"{here}/links")
+        if links.isEmpty():
+            break
+        if roots is not None:
+            links = links.union(roots.select("root", "node"))
+        roots = connected_components(links, f"{here}/components")
+        current = classes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+            "root", F.coalesce("root", "rep")
+        )
+    component = current.select(*keys, F.col("root").alias("component"))
+    out = sigs.join(component, keys, "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "rep", "doc_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
