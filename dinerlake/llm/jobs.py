@@ -6,9 +6,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
+from dinerlake.llm import language_id
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import read_table
@@ -21,3 +23,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose five-word shingles overlap by 85 % or more."""
     return near.near_duplicate_documents(_table(spark, data_dir, "documents"), new_workspace(spark, "near-duplicates"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed fold number of each document, from the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _remainder(3) == 1
+    models = language_id.learn(docs.where(~held_out))
+    return language_id.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
