@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import language_id
+from dinerlake.llm import language_id, toxicity
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import read_table
@@ -36,3 +36,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(3) == 1
     models = language_id.learn(docs.where(~held_out))
     return language_id.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic; a fifth of the labels is held out from learning."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = _remainder(5) == 0
+    model = toxicity.learn(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
