@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import language_id, toxicity
+from dinerlake.llm import bpe, language_id, packing, toxicity
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import read_table
@@ -44,3 +46,19 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(5) == 0
     model = toxicity.learn(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The word-level tokenizer file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    return bpe.token_digests(_table(spark, data_dir, "documents"), bpe.load_encoder(tokenizer_file()))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in as few sequences of 4,096 tokens as possible."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), bpe.load_encoder(tokenizer_file()))
+    return packing.pack(pieces, new_workspace(spark, "packing"))
