@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import bpe, language_id, packing, toxicity
+from dinerlake.llm import bpe, language_id, packing, repeated_lines, toxicity
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import read_table
@@ -62,3 +62,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in as few sequences of 4,096 tokens as possible."""
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), bpe.load_encoder(tokenizer_file()))
     return packing.pack(pieces, new_workspace(spark, "packing"))
+
+
+def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the line runs of 50 words or more that an earlier place already holds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.delete_repeated_lines(docs, new_workspace(spark, "repeated-lines"))

@@ -182,13 +182,14 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list[str] | None = N
     keep = keep or ["doc_id"]
     shared = docs.sparkSession.sparkContext.broadcast(models)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    text = keep.index("text") if "text" in keep else len(keep)
     names = keep + ["lang_pred", "score", "cross_entropy", "n_letters", "rejected"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
         labels = np.array([*models.languages, UNKNOWN], object)
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(len(keep))):
+            for row, data, offsets in text_chunks(batch.column(text)):
                 sizes, entropy = models.cross_entropies(data, offsets)
                 best = entropy.argmin(axis=1) if models.languages else np.zeros(len(sizes), int)
                 known = (sizes > 0) & bool(models.languages)
@@ -211,6 +212,6 @@ def identify(docs: DataFrame, models: LanguageModels, keep: list[str] | None = N
                 ]
                 yield pa.record_batch(out, names=names)
 
-    return docs.select(*keep, "text").mapInArrow(
+    return docs.select(*keep, *([] if "text" in keep else ["text"])).mapInArrow(
         run, f"{schema}, lang_pred string, score double, cross_entropy double, n_letters long, rejected boolean"
     )

@@ -208,18 +208,19 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
     return ToxicityModel(patterns, weights, base)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, predicted) per row of ``docs``, over whole texts."""
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns (doc_id) with score and predicted, per row of ``docs``, over whole texts."""
+    keep = keep or ["doc_id"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = keep.index("text") if "text" in keep else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
+            for row, data, offsets in text_chunks(batch.column(text)):
                 value = shared.value.scores(data, offsets)
-                yield pa.record_batch(
-                    [batch.column(0).slice(row, len(value)), pa.array(value), pa.array((value >= 0.5).astype(np.int32))],
-                    names=["doc_id", "score", "predicted"],
-                )
+                out = [batch.column(i).slice(row, len(value)) for i in range(len(keep))]
+                out += [pa.array(value), pa.array((value >= 0.5).astype(np.int32))]
+                yield pa.record_batch(out, names=[*keep, "score", "predicted"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, predicted int")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    return docs.select(*keep, *([] if "text" in keep else ["text"])).mapInArrow(run, f"{schema}, score double, predicted int")
