@@ -157,12 +157,14 @@ def learn(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
         .mapInArrow(_count_sequences, "lang string, sequence long, n long")
         .groupBy("lang", "sequence")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .toArrow()
     )
-    counts = {}
-    for lang, own in found.groupby("lang"):
-        own = own.sort_values("sequence")
-        counts[lang] = own["sequence"].to_numpy().astype(np.uint64), own["n"].to_numpy()
+    langs = found["lang"].combine_chunks().dictionary_encode()
+    keys, n, counts = found["sequence"].to_numpy().view(np.uint64), found["n"].to_numpy(), {}
+    for i, lang in enumerate(langs.dictionary.to_pylist()):
+        own = np.flatnonzero(langs.indices.to_numpy() == i)
+        own = own[np.argsort(keys[own])]
+        counts[lang] = keys[own], n[own]
     if not counts:
         return LanguageModels([], [], [], np.zeros((0, 2)))
     models = fit(counts)

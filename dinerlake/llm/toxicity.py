@@ -94,20 +94,25 @@ def _votes(patterns: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple
     return both // len(patterns), both % len(patterns)
 
 
-def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
+def label_model(
+    votes: np.ndarray, labels: np.ndarray, n: np.ndarray, rounds: int = 25
+) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probability of the toxic class per row, and each voter's independent share.
 
-    ``votes`` is a boolean matrix of rows by voters; ``labels`` are the given 0/1
-    labels, themselves taken as a voter whose accuracy is estimated.
+    ``votes`` is a boolean matrix of different vote patterns by voters, ``n`` the
+    documents with each pattern; ``labels`` are the given 0/1 labels, themselves
+    taken as a voter whose accuracy is estimated.
     """
     votes = votes.astype(float)
     posterior = np.where(labels == 1, 0.95, 0.05)
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
-        toxic, clean = posterior.sum() + 2, (1 - posterior).sum() + 2
-        fires = (posterior @ votes + 0.1) / toxic, ((1 - posterior) @ votes + 0.1) / clean
-        marked = (posterior @ labels + 1) / toxic, ((1 - posterior) @ labels + 1) / clean
+        yes, no = n * posterior, n * (1 - posterior)
+        toxic, clean = yes.sum() + 2, no.sum() + 2
+        fires = (yes @ votes + 0.1) / toxic, (no @ votes + 0.1) / clean
+        marked = (yes @ labels + 1) / toxic, (no @ labels + 1) / clean
         rest = votes - np.outer(posterior, fires[0]) - np.outer(1 - posterior, fires[1])
+        rest *= np.sqrt(n)[:, None]
         spread = np.sqrt((rest**2).sum(axis=0) + 1e-9)
         together = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(together, 0)
@@ -119,7 +124,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> tupl
     return posterior, share
 
 
-def train_classifier(votes: np.ndarray, posterior: np.ndarray, penalty: float = 0.5) -> tuple[np.ndarray, float]:
+def train_classifier(
+    votes: np.ndarray, posterior: np.ndarray, n: np.ndarray, penalty: float = 0.5
+) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic classifier on soft labels, by Newton's method."""
     x = np.column_stack([votes.astype(float), np.ones(len(votes))])
     ridge = np.full(x.shape[1], penalty)
@@ -128,7 +135,7 @@ def train_classifier(votes: np.ndarray, posterior: np.ndarray, penalty: float =
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve(
-            (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (posterior - p) - ridge * w
+            (x * (n * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(ridge), x.T @ (n * (posterior - p)) - ridge * w
         )
         w += step
         if np.abs(step).max() < 1e-6:
@@ -198,13 +205,16 @@ def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
         .limit(VOTERS)
     )
     patterns = np.sort(np.array([r["pattern"] for r in voters.collect()], np.int64).view(np.uint64))
-    rows = sample.mapInArrow(_vote_rows(patterns), "toxic int, voters array<int>").collect()
+    rows = sample.mapInArrow(_vote_rows(patterns), "toxic int, voters array<int>")
+    # Few patterns of votes differ, so the documents are counted by pattern.
+    rows = rows.groupBy("toxic", "voters").count().collect()
+    n = np.array([r["count"] for r in rows], float)
     given = np.array([r["toxic"] for r in rows])
     votes = np.zeros((len(rows), len(patterns)), bool)
     for i, r in enumerate(rows):
         votes[i, r["voters"]] = True
-    posterior, _ = label_model(votes, given)
-    weights, base = train_classifier(votes, posterior)
+    posterior, _ = label_model(votes, given, n)
+    weights, base = train_classifier(votes, posterior, n)
     return ToxicityModel(patterns, weights, base)
 
 
