@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import bpe, language_id, packing, repeated_lines, toxicity
+from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import read_table
@@ -68,3 +68,8 @@ def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the line runs of 50 words or more that an earlier place already holds."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_lines.delete_repeated_lines(docs, new_workspace(spark, "repeated-lines"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, comments and other page furniture."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
