@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity
+from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity, web_archive
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
-from dinerlake.sources.tables import read_table
+from dinerlake.sources.tables import materialize, read_table
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,23 @@ def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices, comments and other page furniture."""
     return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and describe each capture."""
+    workdir = new_workspace(spark, "web-archive")
+    web_archive.write_archives(_table(spark, data_dir, "pages"), f"{workdir}/archives", workdir)
+    captures = web_archive.assemble(web_archive.read_archives(spark, f"{workdir}/archives"))
+    page_id = F.nullif(F.col("metadata.fields")["page-id"], F.lit("")).cast("long")
+    captures = materialize(captures.withColumn("page_id", page_id), f"{workdir}/captures")
+    holders = captures.where("response.type = 'response'").select(
+        F.col("capture_id").alias("holder"), F.col("page_id").alias("refers_to")
+    )
+    return captures.join(holders, F.col("response.refers_to") == F.col("holder"), "left").select(
+        "page_id",
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        "refers_to",
+        F.col("response.target_uri").alias("url"),
+    )
