@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity, web_archive
+from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity, vector_search, web_archive
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import materialize, read_table
@@ -93,3 +93,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "refers_to",
         F.col("response.target_uri").alias("url"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every twentieth vector."""
+    is_query = F.col("vec_id") % 20 == 0
+    workdir = new_workspace(spark, "vector-search")
+    return vector_search.nearest_by_product(_table(spark, data_dir, "embeddings"), is_query, workdir)
