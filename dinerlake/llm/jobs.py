@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.context import new_workspace
-from dinerlake.llm import bpe, language_id, main_text, packing, repeated_lines, toxicity, vector_search, web_archive
+from dinerlake.llm import (
+    bpe,
+    language_id,
+    main_text,
+    packing,
+    repeated_lines,
+    toxicity,
+    vector_duplicates,
+    vector_search,
+    web_archive,
+)
 from dinerlake.llm import near_duplicates as near
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import materialize, read_table
@@ -100,3 +110,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     is_query = F.col("vec_id") % 20 == 0
     workdir = new_workspace(spark, "vector-search")
     return vector_search.nearest_by_product(_table(spark, data_dir, "embeddings"), is_query, workdir)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.93 or more."""
+    workdir = new_workspace(spark, "vector-duplicates")
+    return vector_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), workdir)
