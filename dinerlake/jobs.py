@@ -202,10 +202,9 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings in strict mode: raises on an unreadable price or an
-    overflowing coordinate before anything is written."""
-    build = ListingBuild.from_dir(spark, data_dir)
-    C.check_strict(build.bronze)
-    clean = _stored(spark, build.clean, R.CLEAN)
+    overflowing coordinate, and writes nothing."""
+    C.check_strict(_feed(spark, data_dir))
+    clean = ListingBuild.from_dir(spark, data_dir).clean
     return clean.select("raw_id", "price_min", "price_max", "latitude", "longitude")
 
 
@@ -332,32 +331,32 @@ def _provider_status(spark: SparkSession, data_dir: str, build: ListingBuild) ->
 
 def provider_enrichment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored status table from real provider responses."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     return _stored(spark, _provider_status(spark, data_dir, build), R.STATUS)
 
 
 def provider_entity_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension with ratings from the provider's latest success."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     enriched = N.provider_enriched(build.keyed, _table(spark, data_dir, "provider_responses"), build.ctx)
     return _stored(spark, D.entity_dimension(build.golden, enriched, build.ctx), R.DIMENSION)
 
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities still needing enrichment."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     return N.enrichment_backlog(_provider_status(spark, data_dir, build))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider status rows in total and by success, failure and pending."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     return Q.status_counts(_provider_status(spark, data_dir, build))
 
 
 def enrichment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider success and failure rates, pending as a count."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     return Q.enrichment_rates(_provider_status(spark, data_dir, build))
 
 
@@ -416,7 +415,7 @@ def category_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and records by confidence score and merge reason."""
-    build = ListingBuild.from_dir(spark, data_dir)
+    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
     return D.confidence_distribution(build.golden, build.crosswalk)
 
 
@@ -552,7 +551,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from dinerlake.streaming.streams import stream_bronze
 
     root = new_workspace(spark, "stream_bronze")
-    stream_bronze(spark, data_dir, f"{root}/bronze", f"{root}/checkpoint", file_glob="listing_feed.parquet")
+    stream_bronze(spark, table_file(data_dir, "listing_feed"), f"{root}/bronze", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/bronze").select(*_bronze_columns())
 
 
@@ -561,9 +560,7 @@ def stream_entity_source_counts(spark: SparkSession, data_dir: str) -> DataFrame
     from dinerlake.streaming.streams import stream_entity_counts
 
     root = new_workspace(spark, "stream_entity_counts")
-    stream_entity_counts(
-        spark, data_dir, f"{root}/counts", f"{root}/checkpoint", file_glob="listing_feed.parquet"
-    )
+    stream_entity_counts(spark, table_file(data_dir, "listing_feed"), f"{root}/counts", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/counts")
 
 
@@ -572,7 +569,7 @@ def stream_daily_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame
     from dinerlake.streaming.streams import stream_daily_counts
 
     root = new_workspace(spark, "stream_daily_counts")
-    return stream_daily_counts(spark, data_dir, root, file_glob="listing_feed.parquet").result()
+    return stream_daily_counts(spark, table_file(data_dir, "listing_feed"), root).result()
 
 
 def stream_provider_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,9 +577,8 @@ def stream_provider_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     from dinerlake.streaming.streams import stream_latest_response
 
     root = new_workspace(spark, "stream_provider_latest")
-    stream_latest_response(
-        spark, data_dir, f"{root}/latest", f"{root}/checkpoint", file_glob="provider_responses.parquet"
-    )
+    responses = table_file(data_dir, "provider_responses")
+    stream_latest_response(spark, responses, f"{root}/latest", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/latest")
 
 

@@ -72,20 +72,17 @@ def _converged(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, workdir: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, workdir: str) -> DataFrame:
     """(node, root) for every node of the undirected ``edges`` (src, dst),
     ``root`` being the least node of its component."""
     e = edges.select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).where(F.col("hi") != F.col("lo")).distinct()
     e = materialize(e, f"{workdir}/round-0")
-    for i in range(1, max_rounds + 1):
-        if _converged(e):
-            break
-        e = materialize(_small_star(_large_star(e)), f"{workdir}/round-{i}")
-    else:
-        if not _converged(e):
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    done = 0
+    while not _converged(e):
+        done += 1
+        e = materialize(_small_star(_large_star(e)), f"{workdir}/round-{done}")
     return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
         e.select(F.col("lo").alias("node"), F.col("lo").alias("root"))
     ).distinct()

@@ -38,16 +38,17 @@ DIMENSION_COLUMNS = [
 def attach_enrichment(golden: DataFrame, enriched: DataFrame, key: str = "restaurant_id") -> DataFrame:
     """Left equi-join of entities with their enrichment row.
 
-    Unmatched entities keep NULL rating and count and get ``is_closed = false``.
+    Unmatched entities keep NULL rating and count and get ``is_closed = false``;
+    a matched row's values are kept as they are, NULL included.
     Both sides grow with the data, so no broadcast is forced; Spark picks the
     join from size statistics and AQE re-plans at runtime. The enriched side
     must hold at most one row per key (every enriched table built here does,
     and the declared unique check on it says so), so no entity is repeated.
     """
-    right = enriched.select(key, "yelp_rating", "yelp_review_count", F.col("is_closed").alias("_closed"))
+    right = enriched.select(key, "yelp_rating", "yelp_review_count", F.struct("is_closed").alias("_match"))
     return golden.join(right, key, "left").withColumn(
-        "is_closed", F.coalesce(F.col("_closed"), F.lit(False))
-    ).drop("_closed")
+        "is_closed", F.when(F.col("_match").isNull(), False).otherwise(F.col("_match.is_closed"))
+    ).drop("_match")
 
 
 def primary_category_col(col: str = "categories") -> Column:

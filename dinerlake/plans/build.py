@@ -1,8 +1,10 @@
 """A lazily materialized build of the listing layers for one job run.
 
-Only the stamped feed is stored (it carries the random row ids); the clean
-layer is a narrow projection of it and is recomputed where used, and the
-golden layer is stored on first use because several reports read it.
+Stamping and cleaning are narrow projections of the feed and are planned with
+whatever reads them, so a one-pass report writes no copy of the feed. Jobs that
+join layers on entity ids ask for ``pin_ids``: the stamped feed is then stored
+once, because an entity without name or phone takes its id from a random row id.
+The golden layer is stored on first use because several reports read it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dinerlake.operators.clean import CLEAN_COLUMNS, with_clean_columns
 from dinerlake.operators.enrich import enrichment_status, placeholder_attributes
 from dinerlake.operators.ingest import BRONZE_COLUMNS, stamp_ingestion
 from dinerlake.operators.resolve import golden_records, keyed_records, record_crosswalk
-from dinerlake.sources.tables import materialize, read_table, spread_small_input
+from dinerlake.sources.tables import materialize, read_table
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -33,23 +35,28 @@ class ListingBuild:
         feed: DataFrame,
         ctx: RunContext | None = None,
         workspace: str | None = None,
+        pin_ids: bool = False,
     ):
         self.spark = spark
         self.feed = feed
         self.ctx = ctx or RunContext.from_session(spark)
         self.workspace = workspace or new_workspace(spark, "build")
+        self.pin_ids = pin_ids
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str, ctx: RunContext | None = None) -> ListingBuild:
-        return cls(spark, read_table(spark, table_file(data_dir, "listing_feed")), ctx)
+    def from_dir(
+        cls, spark: SparkSession, data_dir: str, ctx: RunContext | None = None, pin_ids: bool = False
+    ) -> ListingBuild:
+        return cls(spark, read_table(spark, table_file(data_dir, "listing_feed")), ctx, pin_ids=pin_ids)
 
     def path(self, name: str) -> str:
         return f"{self.workspace}/{name}"
 
     @cached_property
     def stamped(self) -> DataFrame:
-        """The feed with raw_id, load_batch_id and ingested_at, stored once."""
-        return materialize(stamp_ingestion(spread_small_input(self.feed), self.ctx), self.path("stamped"))
+        """The feed with raw_id, load_batch_id and ingested_at; stored once if ids are pinned."""
+        stamped = stamp_ingestion(self.feed, self.ctx)
+        return materialize(stamped, self.path("stamped")) if self.pin_ids else stamped
 
     @property
     def bronze(self) -> DataFrame:

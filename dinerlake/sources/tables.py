@@ -99,27 +99,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows of a scan that comes from fewer files than the
-    session has cores, so the row-wise work after it runs in parallel.
-
-    A large input arrives as many files and is returned unchanged, with no
-    shuffle; only a few-file input (one big file with one row group reads as
-    a single task) pays for one small shuffle.
-    """
-    target = min_partitions or _default_parallelism(df.sparkSession)
-    if len(df.inputFiles()) >= target:
-        return df
-    return df.repartition(target)
-
-
-def _default_parallelism(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename delivered CSV headers to bronze names; other columns pass through."""
     mapping = mapping if mapping is not None else CSV_HEADER_TO_COLUMN

@@ -47,16 +47,13 @@ PROVIDER_SCHEMA = T.StructType(
 )
 
 
-def _stream(
-    spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None, file_glob: str | None
-) -> DataFrame:
-    """A Parquet file stream over a folder, optionally only the files matching ``file_glob``."""
+def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """A Parquet file stream over a folder of part files, or over one file."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # A plain path must be a folder; the same path as a pattern may also be one file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path)
 
 
 def _run(writer, available_now: bool = True):
@@ -72,11 +69,10 @@ def _run(writer, available_now: bool = True):
 
 def stream_bronze(
     spark: SparkSession, feed_path: str, sink_path: str, checkpoint: str, max_files: int | None = None,
-    file_glob: str | None = None,
 ):
     """Ingest the feed folder into an append-only bronze sink, exactly once
     across restarts; processes what is available and stops."""
-    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files, file_glob).select(
+    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files).select(
         F.uuid().alias("raw_id"),
         F.col("batch_id").alias("load_batch_id"),
         F.current_timestamp().alias("ingested_at"),
@@ -100,10 +96,9 @@ def _overwrite_sink(path: str):
 
 def stream_entity_counts(
     spark: SparkSession, feed_path: str, sink_path: str, checkpoint: str, max_files: int | None = None,
-    file_glob: str | None = None,
 ):
     """Running record counts per entity; each row is cleaned and keyed as it arrives."""
-    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files, file_glob).withColumn("raw_id", F.uuid())
+    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files).withColumn("raw_id", F.uuid())
     keyed = keyed_records(with_clean_columns(rows, RunContext.from_session(spark)))
     counts = keyed.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("source_count"))
     return _run(
@@ -118,12 +113,11 @@ def stream_entity_counts(
 
 def stream_latest_response(
     spark: SparkSession, responses_path: str, sink_path: str, checkpoint: str, max_files: int | None = None,
-    file_glob: str | None = None,
 ):
     """Latest response per business id from the response stream; a repeated
     response id is counted once whenever it arrives."""
     rows = (
-        _stream(spark, responses_path, PROVIDER_SCHEMA, max_files, file_glob)
+        _stream(spark, responses_path, PROVIDER_SCHEMA, max_files)
         .where(F.col("biz_slug").isNotNull())
         .dropDuplicates(["response_id"])
     )
@@ -257,10 +251,9 @@ class DailyCounter:
 
 def stream_daily_counts(
     spark: SparkSession, feed_path: str, root: str, max_files: int | None = None,
-    file_glob: str | None = None,
 ) -> DailyCounter:
     """Run the daily-count stream over what is available; returns its folders."""
     counter = DailyCounter(spark, root)
-    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files, file_glob).select("observed_at", "delivered_at")
+    rows = _stream(spark, feed_path, FEED_SCHEMA, max_files).select("observed_at", "delivered_at")
     _run(rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(counter.process))
     return counter

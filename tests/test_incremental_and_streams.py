@@ -65,6 +65,17 @@ def test_golden_upsert_equals_full_rebuild(spark):
         assert b["first_seen_at"] <= b["last_seen_at"] and b["created_at"] == b["first_seen_at"]
 
 
+def test_golden_waits_for_files_that_bronze_has_not_loaded(spark):
+    feed = made_up_feed(spark)
+    root = tempfile.mkdtemp(prefix="late-bronze-")
+    appender, upserter = BronzeAppender(spark, root), GoldenUpserter(spark, root)
+    appender.run(feed, max_files=1)
+    assert upserter.run(appender, delivery_schedule(feed)) == 1
+    appender.run(feed)
+    assert upserter.run(appender, delivery_schedule(feed)) == 2
+    assert upserter.golden().agg(F.sum("source_count")).first()[0] == feed.count()
+
+
 def test_kpi_history_is_cumulative_and_replaces_rerun_days(spark):
     feed = made_up_feed(spark).withColumn("raw_id", F.col("record_id").cast("string"))
     ctx = RunContext("hist", dt.datetime(2024, 3, 1, tzinfo=UTC))

@@ -67,7 +67,8 @@ ranked AS (
          row_number() OVER (PARTITION BY e.match_key ORDER BY r.responded_at DESC NULLS LAST, r.response_id DESC) AS rn
   FROM ent e JOIN responses r USING (biz_slug)),
 entities AS (SELECT DISTINCT match_key FROM keyed WHERE match_tier < 4)
-SELECT e.match_key, r.rating, r.review_count, coalesce(r.is_closed, false) AS is_closed
+SELECT e.match_key, r.rating, r.review_count,
+       CASE WHEN r.match_key IS NULL THEN false ELSE r.is_closed END AS is_closed
 FROM entities e LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) r USING (match_key)
 """
 
