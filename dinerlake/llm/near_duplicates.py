@@ -211,11 +211,16 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
     classes = materialize(
         classes.select(*keys, F.col("first.doc_id").alias("rep"), "first.signature"), f"{workdir}/classes"
     )
-    roots, current, step = None, classes.withColumn("root", F.col("rep")), 0
+    roots, compared, current, step = None, None, classes.withColumn("root", F.col("rep")), 0
     while True:
         step += 1
         here = f"{workdir}/pass-{step}"
-        pairs = materialize(_candidates(current, percent), f"{here}/candidates")
+        pairs = _candidates(current, percent)
+        if compared is not None:
+            # A pair that failed once is not compared again.
+            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
+        pairs = materialize(pairs, f"{here}/candidates")
+        compared = pairs if compared is None else compared.union(pairs)
         links = materialize(_confirmed(docs, pairs, percent, here), f"{here}/links")
         if links.isEmpty():
             break
