@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +101,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` for tables that nothing reads after the block; removed at its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/scratch-{uuid.uuid4().hex}")
+    try:
+        yield path.toString()
+    finally:
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename delivered CSV headers to bronze names; other columns pass through."""
     mapping = mapping if mapping is not None else CSV_HEADER_TO_COLUMN
