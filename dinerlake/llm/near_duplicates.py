@@ -25,17 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlake.llm.key_filter import split_by_keys
 from dinerlake.llm.shingles import minhash, shingle_sets
 from dinerlake.llm.word_arrays import text_chunks
 from dinerlake.operators.components import connected_components
-from dinerlake.sources.tables import materialize
+from dinerlake.sources.tables import materialize, scratch_folder
 
 TREES = 16
 DEPTH = 8
+FIRST_TREES = 4
 MIN_DEPTH = 3
 NEIGHBOURS = 64
 BEST = 6
-SKETCH = 64
+SKETCH = 128
 
 
 def _fixed_binary(rows: np.ndarray) -> pa.Array:
@@ -84,29 +86,34 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        sig = _rows_of(batch.column(2), TREES * DEPTH * 4)
-        sketch = _fixed_binary(sig[:, 3::4][:, :: TREES * DEPTH // SKETCH].copy())
-        for tree in range(TREES):
-            yield pa.record_batch(
-                [
-                    pa.array(np.full(n, tree, np.int32)),
-                    _fixed_binary(sig[:, tree * DEPTH * 4 : (tree + 1) * DEPTH * 4].copy()),
-                    batch.column(0),
-                    batch.column(1),
-                    sketch,
-                    batch.column(3),
-                ],
-                names=["tree", "prefix", "doc_id", "n_shingles", "sketch", "root"],
-            )
-
-
-def _neighbour_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each row, the BEST rows of other components among the NEIGHBOURS before it in its tree."""
+def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each representative once per tree, with that tree's part of its signature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            sig = _rows_of(batch.column(2), TREES * DEPTH * 4)
+            sketch = _fixed_binary(sig[:, 3::4][:, :: TREES * DEPTH // SKETCH].copy())
+            for tree in range(trees):
+                yield pa.record_batch(
+                    [
+                        pa.array(np.full(n, tree, np.int32)),
+                        _fixed_binary(sig[:, tree * DEPTH * 4 : (tree + 1) * DEPTH * 4].copy()),
+                        batch.column(0),
+                        batch.column(1),
+                        sketch,
+                        batch.column(3),
+                    ],
+                    names=["tree", "prefix", "doc_id", "n_shingles", "sketch", "root"],
+                )
+
+    return run
+
+
+def _neighbour_pairs(percent: int, best: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row, the ``best`` rows of other components among the NEIGHBOURS before it in its tree."""
     # Five standard deviations below the agreement expected at the threshold.
     share = percent / 100
     least = share - 5 * (share * (1 - share) / SKETCH) ** 0.5
@@ -143,7 +150,7 @@ def _neighbour_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 order = np.lexsort((-alike, right))
                 left, right = left[order], right[order]
                 place = np.arange(len(right)) - np.searchsorted(right, right)
-                a, b = doc[left[place < BEST]], doc[right[place < BEST]]
+                a, b = doc[left[place < best]], doc[right[place < best]]
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
             tail = [x[-NEIGHBOURS:] for x in rows]
 
@@ -168,15 +175,15 @@ def shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
+def _candidates(classes: DataFrame, percent: int, trees: int, best: int) -> DataFrame:
     """Distinct pairs (src, dst) of neighbours in some tree that lie in different components."""
-    trees = classes.select("rep", "n_shingles", "signature", "root").mapInArrow(
-        _tree_rows, "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
+    forest = classes.select("rep", "n_shingles", "signature", "root").mapInArrow(
+        _tree_rows(trees), "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
     )
     return (
-        trees.repartitionByRange("tree", "prefix")
+        forest.repartitionByRange("tree", "prefix")
         .sortWithinPartitions("tree", "prefix")
-        .mapInArrow(_neighbour_pairs(percent), "src long, dst long")
+        .mapInArrow(_neighbour_pairs(percent, best), "src long, dst long")
         .where("src < dst")
         .distinct()
     )
@@ -185,9 +192,8 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, workdir: str) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     wanted = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), f"{workdir}/compared")
-    sets = materialize(
-        shingle_arrays(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")), f"{workdir}/sets"
-    )
+    possible, _ = split_by_keys(docs.select("doc_id", "text"), wanted, "doc_id")
+    sets = materialize(shingle_arrays(possible.join(wanted, "doc_id", "left_semi")), f"{workdir}/sets")
     shared = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a")), "src")
@@ -215,15 +221,20 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
     while True:
         step += 1
         here = f"{workdir}/pass-{step}"
-        pairs = _candidates(current, percent)
+        # One neighbour in a few trees joins most of a large group; the whole forest then looks between components.
+        trees, best = (FIRST_TREES, 1) if step == 1 else (TREES, BEST)
+        pairs = _candidates(current, percent, trees, best)
         if compared is not None:
             # A pair that failed once is not compared again.
             pairs = pairs.join(compared, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, f"{here}/candidates")
         compared = pairs if compared is None else compared.union(pairs)
-        links = materialize(_confirmed(docs, pairs, percent, here), f"{here}/links")
+        with scratch_folder(docs.sparkSession, here) as scratch:
+            links = materialize(_confirmed(docs, pairs, percent, scratch), f"{here}/links")
         if links.isEmpty():
-            break
+            if step > 1:
+                break
+            continue
         if roots is not None:
             links = links.union(roots.select("root", "node"))
         roots = connected_components(links, f"{here}/components")

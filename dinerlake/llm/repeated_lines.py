@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinerlake.sources.tables import materialize
+from dinerlake.llm.key_filter import split_by_keys
+from dinerlake.sources.tables import materialize, scratch_folder
 
 MIN_WORDS = 50
 
@@ -109,11 +110,13 @@ def repeated_lines(docs: DataFrame, workdir: str, min_words: int = MIN_WORDS) ->
 
 def delete_repeated_lines(docs: DataFrame, workdir: str, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the later copies of repeated line runs cut from ``text``, and ``lines_deleted``."""
-    gone = materialize(repeated_lines(docs.select("doc_id", "text"), workdir, min_words), f"{workdir}/gone")
+    with scratch_folder(docs.sparkSession, workdir) as scratch:
+        gone = materialize(repeated_lines(docs.select("doc_id", "text"), scratch, min_words), f"{workdir}/gone")
     # The row travels as one value, so its columns may have any names.
     rows = docs.select(_text_key().alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    touched, whole = split_by_keys(rows, gone, "text_key")
     lines = F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))
-    rows = rows.join(gone, "text_key", "left").withColumn("lines", lines)
+    rows = touched.join(gone, "text_key", "left").withColumn("lines", lines)
     rows = rows.withColumn("edges", F.concat(F.array(F.lit(-1)), F.col("gone"), F.array(F.size("lines"))))
     # What lies between two deleted lines stays.
     kept = F.flatten(
@@ -124,7 +127,8 @@ def delete_repeated_lines(docs: DataFrame, workdir: str, min_words: int = MIN_WO
     )
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     deleted = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
-    return rows.select(
-        *[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "lines_deleted"],
-        deleted.alias("lines_deleted"),
+    others = [c for c in docs.columns if c != "lines_deleted"]
+    cut = rows.select(
+        *[text.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in others], deleted.alias("lines_deleted")
     )
+    return cut.union(whole.select(*[F.col(f"row.`{c}`") for c in others], F.lit(0).alias("lines_deleted")))
