@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dinerlake.context import new_workspace
 from dinerlake.llm import bpe, language_id, near_duplicates, packing, repeated_lines, toxicity
 from dinerlake.llm.jobs import tokenizer_file
+from dinerlake.llm.key_filter import split_by_keys
 from dinerlake.plans.build import table_file
 from dinerlake.sources.tables import materialize, read_table
 
@@ -47,7 +48,8 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     workdir = new_workspace(spark, "near-duplicates")
     found = near_duplicates.near_duplicate_documents(docs, workdir, percent=80)
     dropped = materialize(found.where(~F.col("kept")).select("doc_id"), f"{workdir}/dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    possible, others = split_by_keys(docs.select(*COLUMNS), dropped, "doc_id")
+    return possible.join(dropped, "doc_id", "left_anti").select(*COLUMNS).union(others)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
