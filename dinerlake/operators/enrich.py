@@ -149,13 +149,29 @@ def entity_slugs(keyed: DataFrame) -> DataFrame:
 
 def entity_responses(keyed: DataFrame, responses: DataFrame) -> DataFrame:
     """Provider responses reduced per entity: latest, attempts, last success and
-    latest success. A response belongs to every entity having its slug."""
-    per_response = (
-        responses.where(F.col("biz_slug").isNotNull())
-        .join(entity_slugs(keyed), "biz_slug")
-        .drop("biz_slug")
+    latest success. A response belongs to every entity having its slug.
+
+    Responses are reduced to one row per slug before the join, so its cost
+    follows the number of slugs, not of requests.
+    """
+    per_slug = latest_per_key(responses.where(F.col("biz_slug").isNotNull()), "biz_slug")
+    return (
+        entity_slugs(keyed)
+        .join(per_slug, "biz_slug")
+        .groupBy("restaurant_id")
+        .agg(
+            F.max_by("latest", F.struct("latest.requested_at", "latest.response_id")).alias("latest"),
+            F.sum("attempts").alias("attempts"),
+            F.max("last_success_at").alias("last_success_at"),
+            F.max_by(
+                "latest_success",
+                F.when(
+                    F.col("latest_success").isNotNull(),
+                    F.struct("latest_success.responded_at", "latest_success.response_id"),
+                ),
+            ).alias("latest_success"),
+        )
     )
-    return latest_per_key(per_response, "restaurant_id")
 
 
 def provider_enrichment_status(
