@@ -39,7 +39,9 @@ _NO_RANK = np.int64(1 << 40)
 def _classes() -> np.ndarray:
     """White space, letter, digit or other, per code point."""
     table = np.full(0x110000, _OTHER, np.uint8)
-    signs = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    # Decoded in one go: a million single characters would take 90 MB in every worker.
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])
+    signs = points.astype("<u4").tobytes().decode("utf-32-le")
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_DIGIT, r"\p{N}+")):
         for run in regex.finditer(pattern, signs):
             table[ord(run[0][0]) : ord(run[0][-1]) + 1] = kind
