@@ -13,10 +13,11 @@ def percent(numerator: Column, denominator: Column) -> Column:
     decimal(5,2); 0 when the denominator is 0 or NULL.
 
     Computed in integer hundredths, ``(20000 n + d) div (2 d)``, so ties round
-    exactly and no binary floating point is involved.
+    exactly and no binary floating point is involved. The operands are decimals
+    because counts of pairs, times 20000, exceed a long.
     """
-    n = numerator.cast("long")
-    d = denominator.cast("long")
+    n = numerator.cast("decimal(20,0)")
+    d = denominator.cast("decimal(20,0)")
     hundredths = F.call_function("div", F.lit(20000) * n + d, F.lit(2) * F.nullif(d, F.lit(0)))
     value = (hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(5,2)")
     return F.when(d > 0, value).otherwise(F.lit(Decimal("0.00")).cast("decimal(5,2)"))

@@ -291,7 +291,7 @@ def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records clustered transitively over shared valid phones and exact
+    """Records clustered transitively over entities, shared valid phones and exact
     name-and-address pairs."""
     build = ListingBuild.from_dir(spark, data_dir)
     return linked_components(build.keyed, build.path("components"))
@@ -323,6 +323,11 @@ def provider_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.provider_latest_response(_table(spark, data_dir, "provider_responses"))
 
 
+def provider_response_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider's response times and timeout share per day."""
+    return N.provider_response_latency(_table(spark, data_dir, "provider_responses"))
+
+
 def _provider_status(spark: SparkSession, data_dir: str, build: ListingBuild) -> DataFrame:
     return N.provider_enrichment_status(
         build.golden, build.keyed, _table(spark, data_dir, "provider_responses"), build.ctx
@@ -488,6 +493,17 @@ def feed_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_redelivery_dedup(_feed(spark, data_dir))
 
 
+def sender_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants that each listing partner supplies, supplies alone and supplied first."""
+    return FD.sender_coverage(ListingBuild.from_dir(spark, data_dir).keyed, _table(spark, data_dir, "feed_files"))
+
+
+def entity_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of merging, judged by business ids, without redelivered records."""
+    feed = FD.feed_redelivery_dedup(_feed(spark, data_dir))
+    return E.entity_match_accuracy(ListingBuild(spark, feed).keyed)
+
+
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of feed rows equal in all nine listing fields."""
     return FD.exact_duplicate_listings(_feed(spark, data_dir))

@@ -1,8 +1,8 @@
 """Transitive clustering of records: connected components over shared keys.
 
-Records are linked when they share a valid phone or an exact (name, address)
-pair. Each key is a graph node and each record holding both kinds of key is
-an edge between them; the components of that key graph are found with the
+Records are linked when they belong to one entity, share a valid phone or share
+an exact (name, address) pair. Entities are the graph's nodes, and keys that
+several entities share are its edges; the components are found with the
 alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), which need O(log^2 n)
 rounds. Each round is a pair of aggregations and joins on node ids; its
@@ -89,26 +89,29 @@ def connected_components(edges: DataFrame, workdir: str) -> DataFrame:
 
 
 def linked_components(keyed: DataFrame, workdir: str) -> DataFrame:
-    """Per record: the component of records linked by a valid phone or an exact
+    """Per record: the component of records linked by entity, valid phone or exact
     (name, address) pair, identified by the least entity id in it, and its size.
 
-    ``keyed`` holds clean records with ``restaurant_id``.
+    ``keyed`` holds clean records with ``restaurant_id``. The graph's nodes are the
+    entities, and only keys found in several entities make edges, so a chain's
+    shared phone, which lies within one entity, adds none.
     """
-    nodes = keyed.select(
-        "raw_id", "restaurant_id", phone_node().alias("p"), pair_node().alias("a")
+    keys = F.array_compact(F.array(phone_node(), pair_node()))
+    nodes = materialize(keyed.select("raw_id", "restaurant_id", keys.alias("keys")), f"{workdir}/nodes")
+    links = nodes.select("restaurant_id", F.explode("keys").alias("key")).distinct()
+    shared = links.groupBy("key").agg(F.min("restaurant_id").alias("least"), F.max("restaurant_id").alias("most"))
+    edges = (
+        links.join(shared.where("least != most"), "key")
+        .where("restaurant_id != least")
+        .select(F.col("restaurant_id").alias("src"), F.col("least").alias("dst"))
     )
-    nodes = materialize(nodes, f"{workdir}/nodes")
-    edges = nodes.where(F.col("p").isNotNull() & F.col("a").isNotNull()).select(
-        F.col("p").alias("src"), F.col("a").alias("dst")
+    roots = connected_components(edges, workdir).withColumnRenamed("node", "restaurant_id")
+    entities = (
+        nodes.groupBy("restaurant_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(roots, "restaurant_id", "left")
+        .select("restaurant_id", "n", F.coalesce("root", "restaurant_id").alias("component_id"))
     )
-    roots = connected_components(edges, workdir)
-    key = F.coalesce(F.col("p"), F.col("a"))
-    with_root = nodes.join(roots, key == F.col("node"), "left").select(
-        "raw_id",
-        "restaurant_id",
-        F.coalesce(F.col("root"), key, F.concat(F.lit("r"), F.col("raw_id"))).alias("component"),
-    )
-    comp = with_root.groupBy("component").agg(
-        F.min("restaurant_id").alias("component_id"), F.count(F.lit(1)).alias("component_size")
-    )
-    return with_root.join(comp, "component").select("raw_id", "component_id", "component_size")
+    sizes = entities.groupBy("component_id").agg(F.sum("n").alias("component_size"))
+    found = entities.join(sizes, "component_id").select("restaurant_id", "component_id", "component_size")
+    return nodes.join(found, "restaurant_id").select("raw_id", "component_id", "component_size")

@@ -14,8 +14,11 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dinerlake.context import RunContext
+from dinerlake.functions.rates import percent
+from dinerlake.operators.feeds import utc_date
 
 ENRICHED_COLUMNS = [
     "restaurant_id",
@@ -215,3 +218,52 @@ def enrichment_backlog(status: DataFrame) -> DataFrame:
     return status.where(~F.col("status").eqNullSafe(F.lit("success"))).select(
         "restaurant_id", "status", "attempts", "error_message"
     )
+
+
+LATENCY_PERCENTS = (50, 95, 99)
+
+
+def provider_response_latency(responses: DataFrame) -> DataFrame:
+    """Requests, answered requests, response-time percentiles and timeout share per UTC request day.
+
+    A percentile is the least response time of the day that at least that share of
+    them does not exceed. Counts per whole second show which second holds it; only
+    the response times within that second are then ranked, so no task ever sorts a day.
+    """
+    once = responses.groupBy("response_id").agg(
+        F.min(F.struct("requested_at", "responded_at", "status")).alias("r")
+    )
+    micros = F.unix_micros("r.responded_at") - F.unix_micros("r.requested_at")
+    once = once.select(utc_date(F.col("r.requested_at")).alias("request_date"), "r.status", micros.alias("micros"))
+    once = once.withColumn("second", F.floor(F.col("micros") / 1_000_000))
+    slots = once.groupBy("request_date", "second").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("micros").alias("answered"),
+        F.count_if(F.col("status") == "timeout").alias("timeouts"),
+    )
+    day = Window.partitionBy("request_date")
+    up_to = F.sum("answered").over(day.orderBy("second"))
+    ranked = slots.select(
+        "request_date", "second", "answered", up_to.alias("up_to"), F.sum("answered").over(day).alias("total")
+    ).select("*", F.explode(F.array(*map(F.lit, LATENCY_PERCENTS))).alias("percent"))
+    place = F.expr("(percent * total + 99) div 100 - (up_to - answered)")
+    wanted = ranked.withColumn("place", place).where((F.col("place") > 0) & (F.col("place") <= F.col("answered")))
+    wanted = wanted.select("request_date", "second", "percent", "place")
+    times = (
+        once.join(wanted, ["request_date", "second"], "left_semi")
+        .groupBy("request_date", "second", "micros")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("up_to", F.sum("n").over(Window.partitionBy("request_date", "second").orderBy("micros")))
+    )
+    found = times.join(wanted, ["request_date", "second"]).where("place > up_to - n AND place <= up_to")
+    percentiles = found.groupBy("request_date").agg(
+        *[(F.max(F.when(F.col("percent") == p, F.col("micros"))) / 1e6).alias(f"p{p}_seconds") for p in LATENCY_PERCENTS]
+    )
+    days = slots.groupBy("request_date").agg(*[F.sum(c).alias(c) for c in ("requests", "answered", "timeouts")])
+    return days.join(percentiles, "request_date", "left").select(
+        "request_date",
+        "requests",
+        "answered",
+        *[f"p{p}_seconds" for p in LATENCY_PERCENTS],
+        percent(F.col("timeouts"), F.col("requests")).alias("timeout_rate"),
+    )

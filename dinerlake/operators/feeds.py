@@ -127,3 +127,34 @@ def approx_dedup_rate(keyed: DataFrame, lg_config_k: int = 16) -> DataFrame:
         .otherwise(F.lit(0.0))
         .alias("dedup_rate_estimate"),
     )
+
+
+def sender_coverage(keyed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per sender: its listing rows, and the entities it supplies, supplies alone and supplied first.
+
+    Files missing from the manifest form one sender with a NULL name. Rows are
+    counted per entity and file before any join, which reduces a chain's many rows.
+    """
+    per_file = keyed.groupBy("match_key", "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.min("delivered_at").alias("at")
+    )
+    per_sender = (
+        per_file.join(manifest.select("source_file", "sender"), "source_file", "left")
+        .groupBy("match_key", "sender")
+        .agg(F.sum("n").alias("n"), F.min(F.struct("at", "source_file")).alias("first"))
+    )
+    per_entity = per_sender.groupBy("match_key").agg(
+        F.min_by("sender", "first").alias("sender"), F.count(F.lit(1)).alias("senders")
+    )
+    none = F.lit(0).cast("long")
+    supplied = per_sender.groupBy("sender").agg(F.sum("n").alias("listing_rows"), F.count(F.lit(1)).alias("entities"))
+    led = per_entity.groupBy("sender").agg(
+        F.count_if(F.col("senders") == 1).alias("exclusive_entities"), F.count(F.lit(1)).alias("first_entities")
+    )
+    declared = manifest.select("sender").where(F.col("sender").isNotNull()).distinct()
+    counts = ["listing_rows", "entities", "exclusive_entities", "first_entities"]
+    parts = [
+        part.select("sender", *[F.col(c) if c in part.columns else none.alias(c) for c in counts])
+        for part in (declared, supplied, led)
+    ]
+    return parts[0].union(parts[1]).union(parts[2]).groupBy("sender").agg(*[F.sum(c).alias(c) for c in counts])

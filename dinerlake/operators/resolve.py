@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dinerlake.context import RunContext
 from dinerlake.functions.ids import uuid5
+from dinerlake.functions.rates import percent
 
 GOLDEN_COLUMNS = [
     "restaurant_id",
@@ -267,3 +268,39 @@ def entity_merge_audit(keyed: DataFrame) -> DataFrame:
         F.countDistinct("phone_e164").alias("distinct_phones"),
         F.countDistinct("yelp_business_id").alias("distinct_business_ids"),
     )
+
+
+MERGE_REASONS = ("phone_exact", "name_address_exact", "fallback_key")
+
+
+def entity_match_accuracy(keyed: DataFrame) -> DataFrame:
+    """Precision and recall of merging per merge reason, judged by listing-site business ids.
+
+    Pairs are never formed: a group of n records holds n (n - 1) / 2 of them. Records
+    without a business id are left out. Recall is over all pairs of one business.
+    """
+    business = F.split_part("yelp_business_id", F.lit("#"), F.lit(1))
+    known = keyed.withColumns({"business": business, "merge_reason": explain_match_cols()["merge_reason"]})
+    counts = (
+        known.where(F.col("business") != "")
+        .groupBy("restaurant_id", "merge_reason", "business")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    pairs = F.expr("n * (n - 1) div 2")
+    merged = counts.groupBy("restaurant_id", "merge_reason").agg(F.sum(pairs).alias("correct"), F.sum("n").alias("n"))
+    per_reason = (
+        merged.select(F.explode(F.array("merge_reason", F.lit("all"))).alias("merge_reason"), pairs.alias("merged"), "correct")
+        .groupBy("merge_reason")
+        .agg(F.sum("merged").alias("merged"), F.sum("correct").alias("correct"))
+    )
+    same = counts.groupBy("business").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("true_pairs"))
+    reasons = same.select(F.explode(F.array(*map(F.lit, (*MERGE_REASONS, "all")))).alias("merge_reason"), "true_pairs")
+    out = reasons.join(per_reason, "merge_reason", "left").fillna(0, ["merged", "correct"])
+    return out.select(
+        "merge_reason",
+        F.col("merged").alias("merged_pairs"),
+        F.col("correct").alias("correct_pairs"),
+        "true_pairs",
+        percent(F.col("correct"), F.col("merged")).alias("precision_rate"),
+        percent(F.col("correct"), F.col("true_pairs")).alias("recall_rate"),
+    )

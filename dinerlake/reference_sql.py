@@ -367,7 +367,67 @@ GOLDEN_FIXED_ENTITIES_SQL = _with_clean(
 )
 
 # Query name -> reference SQL.
+PROVIDER_RESPONSE_LATENCY_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT ON (response_id) CAST(make_timestamp(epoch_us(requested_at)) AS DATE) AS request_date, status,
+         (epoch_us(responded_at) - epoch_us(requested_at)) / 1e6 AS seconds
+  FROM provider_responses),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_date ORDER BY seconds NULLS LAST) AS place,
+         count(seconds) OVER (PARTITION BY request_date) AS n
+  FROM once)
+SELECT request_date, count(*) AS requests, count(seconds) AS answered,
+       min(seconds) FILTER (WHERE 100 * place >= 50 * n) AS p50_seconds,
+       min(seconds) FILTER (WHERE 100 * place >= 95 * n) AS p95_seconds,
+       min(seconds) FILTER (WHERE 100 * place >= 99 * n) AS p99_seconds,
+       {_pct("count(*) FILTER (WHERE status = 'timeout')", "count(*)")} AS timeout_rate
+FROM ranked GROUP BY request_date
+"""
+
+SENDER_COVERAGE_SQL = _with_clean(
+    """, supplied AS (
+  SELECT coalesce(match_key, 'row ' || row_number() OVER ()) AS entity, sender, k.delivered_at, k.source_file
+  FROM keyed k LEFT JOIN feed_files f ON k.source_file = f.source_file),
+entities AS (
+  SELECT entity, count(DISTINCT coalesce('s' || sender, '')) AS senders,
+         first(sender ORDER BY delivered_at, source_file) AS first_sender
+  FROM supplied GROUP BY entity),
+senders AS (SELECT sender FROM feed_files UNION SELECT sender FROM supplied)
+SELECT s.sender,
+  (SELECT count(*) FROM supplied x WHERE x.sender IS NOT DISTINCT FROM s.sender) AS listing_rows,
+  (SELECT count(DISTINCT entity) FROM supplied x WHERE x.sender IS NOT DISTINCT FROM s.sender) AS entities,
+  (SELECT count(*) FROM entities e WHERE senders = 1 AND e.first_sender IS NOT DISTINCT FROM s.sender)
+    AS exclusive_entities,
+  (SELECT count(*) FROM entities e WHERE e.first_sender IS NOT DISTINCT FROM s.sender) AS first_entities
+FROM senders s"""
+)
+
+ENTITY_MATCH_ACCURACY_SQL = _with_clean(
+    f""", once AS (SELECT DISTINCT ON (record_id) * FROM keyed ORDER BY record_id, delivered_at, source_file),
+known AS (
+  SELECT match_key, split_part(yelp_business_id, '#', 1) AS business,
+         CASE match_tier WHEN 1 THEN 'phone_exact' WHEN 2 THEN 'name_address_exact' ELSE 'fallback_key' END AS reason
+  FROM once WHERE split_part(yelp_business_id, '#', 1) <> ''),
+merged AS (SELECT reason, count(*) * (count(*) - 1) // 2 AS p FROM known WHERE match_key IS NOT NULL
+           GROUP BY reason, match_key),
+correct AS (SELECT reason, count(*) * (count(*) - 1) // 2 AS p FROM known WHERE match_key IS NOT NULL
+            GROUP BY reason, match_key, business),
+same AS (SELECT coalesce(sum(p), 0) AS t FROM (SELECT count(*) * (count(*) - 1) // 2 AS p FROM known GROUP BY business)),
+rows AS (
+  SELECT r AS merge_reason,
+    (SELECT coalesce(sum(p), 0) FROM merged WHERE r IN (reason, 'all')) AS m,
+    (SELECT coalesce(sum(p), 0) FROM correct WHERE r IN (reason, 'all')) AS c,
+    (SELECT t FROM same) AS t
+  FROM unnest(['phone_exact', 'name_address_exact', 'fallback_key', 'all']) u(r))
+SELECT merge_reason, CAST(m AS BIGINT) AS merged_pairs, CAST(c AS BIGINT) AS correct_pairs, CAST(t AS BIGINT) AS true_pairs,
+       {_pct("c", "m")} AS precision_rate, {_pct("c", "t")} AS recall_rate
+FROM rows"""
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "provider_response_latency": PROVIDER_RESPONSE_LATENCY_SQL,
+    "sender_coverage": SENDER_COVERAGE_SQL,
+    "entity_match_accuracy": ENTITY_MATCH_ACCURACY_SQL,
     "normalize_name": NORMALIZE_NAME_SQL,
     "normalize_address": NORMALIZE_ADDRESS_SQL,
     "extract_postal_code": EXTRACT_POSTAL_CODE_SQL,

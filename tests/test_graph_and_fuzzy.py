@@ -46,19 +46,20 @@ def test_components_match_union_find(spark):
 
 def test_linked_components_on_records(spark):
     # Made-up listings: r1-r2 share a phone, r2-r3 share a name and address,
-    # r4 has neither link, r5 has only a name.
+    # r4 has neither link, r5 and r6 are one entity with only a name.
     rows = [
         ("r1", "id-c", True, "+14165550101", "a", "x"),
         ("r2", "id-b", True, "+14165550101", "b", "y"),
         ("r3", "id-a", False, None, "b", "y"),
         ("r4", "id-d", False, None, None, None),
         ("r5", "id-e", False, None, "solo", None),
+        ("r6", "id-e", False, None, "solo", None),
     ]
     keyed = spark.createDataFrame(
         rows, "raw_id string, restaurant_id string, phone_valid boolean, phone_e164 string, name_clean string, address_clean string"
     )
     got = {r.raw_id: (r.component_id, r.component_size) for r in linked_components(keyed, tempfile.mkdtemp(prefix="lc-")).collect()}
-    assert got == {"r1": ("id-a", 3), "r2": ("id-a", 3), "r3": ("id-a", 3), "r4": ("id-d", 1), "r5": ("id-e", 1)}
+    assert got == {"r1": ("id-a", 3), "r2": ("id-a", 3), "r3": ("id-a", 3), "r4": ("id-d", 1), "r5": ("id-e", 2), "r6": ("id-e", 2)}
 
 
 def py_trigrams(text):
