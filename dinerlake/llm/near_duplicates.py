@@ -38,6 +38,8 @@ MIN_DEPTH = 3
 NEIGHBOURS = 64
 BEST = 6
 SKETCH = 128
+# Chance of missing a partner at the threshold below which a text is not sorted again.
+MISSED = 0.001
 
 
 def _fixed_binary(rows: np.ndarray) -> pa.Array:
@@ -86,8 +88,8 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each representative once per tree, with that tree's part of its signature."""
+def _tree_rows(trees: int, order: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each representative once per tree, with that tree's part of its signature taken in ``order``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,11 +98,12 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 continue
             sig = _rows_of(batch.column(2), TREES * DEPTH * 4)
             sketch = _fixed_binary(sig[:, 3::4][:, :: TREES * DEPTH // SKETCH].copy())
+            values = sig.view(np.uint32)
             for tree in range(trees):
                 yield pa.record_batch(
                     [
                         pa.array(np.full(n, tree, np.int32)),
-                        _fixed_binary(sig[:, tree * DEPTH * 4 : (tree + 1) * DEPTH * 4].copy()),
+                        _fixed_binary(np.ascontiguousarray(values[:, order[tree * DEPTH : (tree + 1) * DEPTH]])),
                         batch.column(0),
                         batch.column(1),
                         sketch,
@@ -112,47 +115,129 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _neighbour_pairs(percent: int, best: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each row, the ``best`` rows of other components among the NEIGHBOURS before it in its tree."""
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
+    """Sorted rows as arrays, cut only where the tree or the first MIN_DEPTH values change; True with the last."""
+    parts: list[list[np.ndarray]] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [
+            batch.column(0).to_numpy(),
+            _rows_of(batch.column(1), DEPTH * 4).view(np.uint32),
+            batch.column(2).to_numpy(),
+            batch.column(3).to_numpy(),
+            _rows_of(batch.column(4), SKETCH),
+            batch.column(5).to_numpy(),
+        ]
+        last = (rows[0] == rows[0][-1]) & (rows[1][:, :MIN_DEPTH] == rows[1][-1, :MIN_DEPTH]).all(axis=1)
+        cut = int(np.argmax(last))
+        if cut:
+            yield [np.concatenate(x) for x in zip(*parts, [x[:cut] for x in rows])], False
+            parts = []
+        elif parts and (parts[-1][0][-1] != rows[0][0] or (parts[-1][1][-1, :MIN_DEPTH] != rows[1][0, :MIN_DEPTH]).any()):
+            yield [np.concatenate(x) for x in zip(*parts)], False
+            parts = []
+        parts.append([x[cut:] for x in rows])
+    if parts:
+        yield [np.concatenate(x) for x in zip(*parts)], True
+
+
+def _walk(row: np.ndarray, root: np.ndarray, region: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``row``, one after another the rows of other components in its region, going by ``step``."""
+    n = len(root)
+    new = np.flatnonzero((root[1:] != root[:-1]) | (region[1:] != region[:-1])) + 1
+    edges = np.concatenate([[0], new, [n]])
+    run = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    # The next row behind each run of one component, in the direction of the walk.
+    behind = (edges[:-1] - 1 if step < 0 else edges[1:])[run]
+
+    def within(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inside = (at >= 0) & (at < n)
+        row, at = row[inside], at[inside]
+        inside = region[at] == region[row]
+        return row[inside], at[inside]
+
+    at = row
+    while len(row):
+        row, at = within(row, at + step)
+        row, at = within(row, np.where(root[at] == root[row], behind[at], at))
+        if len(row):
+            yield row, at
+
+
+def _miss(share: float, depth: np.ndarray | int) -> np.ndarray:
+    """Log of the chance that two texts of this similarity differ within ``depth`` values."""
+    return np.where(np.asarray(depth) > DEPTH, 0.0, np.log1p(-(min(share, 0.99) ** np.asarray(depth, float))))
+
+
+def _neighbour_pairs(
+    percent: int, best: int | None, reach: int, whole: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of each row and the nearest ``reach`` rows of other components on either side in its tree.
+
+    With ``best``, only that many per row, the most alike. Without, every pair that
+    the sketch allows, and besides for each row that shares a prefix with further rows
+    a row without ``dst``: ``lack`` is what this tree leaves open of the log-chance.
+    ``whole`` says that no region is split over tasks.
+    """
     # Five standard deviations below the agreement expected at the threshold.
     share = percent / 100
     least = share - 5 * (share * (1 - share) / SKETCH) ** 0.5
 
+    def batch_of(src: np.ndarray, dst: np.ndarray | None, lack: np.ndarray | None = None) -> pa.RecordBatch:
+        n = len(src)
+        columns = [pa.array(src), pa.nulls(n, pa.int64()) if dst is None else pa.array(dst)]
+        columns.append(pa.nulls(n, pa.float64()) if lack is None else pa.array(lack))
+        return pa.record_batch(columns, names=["src", "dst", "lack"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = [
-                batch.column(0).to_numpy(),
-                _rows_of(batch.column(1), DEPTH * 4)[:, : MIN_DEPTH * 4],
-                batch.column(2).to_numpy(),
-                batch.column(3).to_numpy(),
-                _rows_of(batch.column(4), SKETCH),
-                batch.column(5).to_numpy(),
-            ]
-            old = 0 if tail is None else len(tail[0])
-            rows = new if tail is None else [np.concatenate(x) for x in zip(tail, new)]
-            tree, prefix, doc, size, sketch, root = rows
-            found = []
-            for gap in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
-                right = np.arange(max(gap, old), len(doc))
-                left = right - gap
-                near = (tree[left] == tree[right]) & (root[left] != root[right])
-                near &= 100 * np.minimum(size[left], size[right]) >= percent * np.maximum(size[left], size[right])
-                left, right = left[near], right[near]
-                near = (prefix[left] == prefix[right]).all(axis=1)
-                left, right = left[near], right[near]
-                alike = (sketch[left] == sketch[right]).mean(axis=1)
-                found.append((left[alike >= least], right[alike >= least], alike[alike >= least]))
-            if found:
-                left, right, alike = (np.concatenate(x) for x in zip(*found))
-                order = np.lexsort((-alike, right))
-                left, right = left[order], right[order]
-                place = np.arange(len(right)) - np.searchsorted(right, right)
-                a, b = doc[left[place < best]], doc[right[place < best]]
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["src", "dst"])
-            tail = [x[-NEIGHBOURS:] for x in rows]
+        first = True
+        for (tree, prefix, doc, size, sketch, root), last in _regions(batches):
+            n = len(doc)
+            new = (tree[1:] != tree[:-1]) | (prefix[1:, :MIN_DEPTH] != prefix[:-1, :MIN_DEPTH]).any(axis=1)
+            region = np.concatenate([[0], np.cumsum(new)])
+            shared = np.zeros(n, int)
+
+            def note(row: np.ndarray, other: np.ndarray | int) -> None:
+                same = np.logical_and.accumulate(prefix[row] == prefix[other], axis=1).sum(axis=1)
+                shared[row] = np.maximum(shared[row], same)
+
+            # Rows beyond the ends of this part of the tree are not seen.
+            if first and not whole:
+                note(np.flatnonzero(region == 0), 0)
+            if last and not whole:
+                note(np.flatnonzero(region == region[-1]), n - 1)
+            first = False
+            found, held = [], 0
+            for step in (-1, 1):
+                # Going back from every row meets each pair of a region that is no larger than the reach.
+                rows = np.arange(n) if step < 0 else np.flatnonzero(np.bincount(region)[region] > reach + 1)
+                for gap, (row, at) in enumerate(_walk(rows, root, region, step)):
+                    if gap == reach:
+                        note(row, at)
+                        break
+                    near = 100 * np.minimum(size[at], size[row]) >= percent * np.maximum(size[at], size[row])
+                    row, at = row[near], at[near]
+                    alike = (sketch[at] == sketch[row]).mean(axis=1)
+                    near = alike >= least
+                    found.append((row[near], at[near], alike[near]))
+                    held += int(near.sum())
+                    if best is None and held > 1 << 18:
+                        a, b = (doc[np.concatenate(x)] for x in list(zip(*found))[:2])
+                        yield batch_of(np.minimum(a, b), np.maximum(a, b))
+                        found, held = [], 0
+            if held:
+                row, at, alike = (np.concatenate(x) for x in zip(*found))
+                if best is not None:
+                    order = np.lexsort((-alike, row))
+                    row, at = row[order], at[order]
+                    top = np.arange(len(row)) - np.searchsorted(row, row) < best
+                    row, at = row[top], at[top]
+                a, b = doc[row], doc[at]
+                yield batch_of(np.minimum(a, b), np.maximum(a, b))
+            crowded = np.flatnonzero(shared >= MIN_DEPTH)
+            if best is None and len(crowded):
+                yield batch_of(doc[crowded], None, _miss(share, shared[crowded] + 1) - _miss(share, MIN_DEPTH))
 
     return run
 
@@ -175,17 +260,19 @@ def shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def _candidates(classes: DataFrame, percent: int, trees: int, best: int) -> DataFrame:
-    """Distinct pairs (src, dst) of neighbours in some tree that lie in different components."""
+def _neighbours(
+    classes: DataFrame, percent: int, trees: int, best: int | None, reach: int, order: np.ndarray, whole: bool
+) -> DataFrame:
+    """(src, dst, lack) of ``_neighbour_pairs`` over the forest of ``classes``."""
     forest = classes.select("rep", "n_shingles", "signature", "root").mapInArrow(
-        _tree_rows(trees), "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
+        _tree_rows(trees, order), "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
     )
-    return (
-        forest.repartitionByRange("tree", "prefix")
-        .sortWithinPartitions("tree", "prefix")
-        .mapInArrow(_neighbour_pairs(percent, best), "src long, dst long")
-        .where("src < dst")
-        .distinct()
+    if whole:
+        dealt = forest.repartition("tree", F.substring("prefix", 1, 4 * MIN_DEPTH))
+    else:
+        dealt = forest.repartitionByRange("tree", "prefix")
+    return dealt.sortWithinPartitions("tree", "prefix").mapInArrow(
+        _neighbour_pairs(percent, best, reach, whole), "src long, dst long, lack double"
     )
 
 
@@ -203,6 +290,14 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, workdir: str) ->
     )
 
 
+def _with_roots(classes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``classes`` with the component of each representative, its own where nothing is linked to it."""
+    if roots is None:
+        return classes.withColumn("root", F.col("rep"))
+    found = classes.join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+    return found.withColumn("root", F.coalesce("root", "rep"))
+
+
 def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -> DataFrame:
     """Per document row: doc_id, n_shingles, component_id and kept.
 
@@ -217,13 +312,21 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
     classes = materialize(
         classes.select(*keys, F.col("first.doc_id").alias("rep"), "first.signature"), f"{workdir}/classes"
     )
-    roots, compared, current, step = None, None, classes.withColumn("root", F.col("rep")), 0
-    while True:
+    classes = classes.withColumn("chance", F.lit(0.0))
+    roots, compared, current, step, reach = None, None, classes.withColumn("root", F.col("rep")), 0, NEIGHBOURS
+    waiting = current
+    while step < 3:
         step += 1
         here = f"{workdir}/pass-{step}"
-        # One neighbour in a few trees joins most of a large group; the whole forest then looks between components.
-        trees, best = (FIRST_TREES, 1) if step == 1 else (TREES, BEST)
-        pairs = _candidates(current, percent, trees, best)
+        # The most alike neighbours join most of a large group; then every neighbour of another component is compared.
+        trees, best = {1: (FIRST_TREES, 1), 2: (TREES, BEST)}.get(step, (TREES, None))
+        order = np.random.default_rng(step).permutation(TREES * DEPTH)
+        # So few rows that each can be compared with all others: one task may hold a region.
+        whole = step > 3 and waiting.count() <= reach
+        found = _neighbours(waiting, percent, trees, best, reach, order, whole)
+        if best is None:
+            found = materialize(found, f"{here}/neighbours")
+        pairs = found.where("src < dst").select("src", "dst").distinct()
         if compared is not None:
             # A pair that failed once is not compared again.
             pairs = pairs.join(compared, ["src", "dst"], "left_anti")
@@ -231,16 +334,20 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
         compared = pairs if compared is None else compared.union(pairs)
         with scratch_folder(docs.sparkSession, here) as scratch:
             links = materialize(_confirmed(docs, pairs, percent, scratch), f"{here}/links")
-        if links.isEmpty():
-            if step > 1:
-                break
-            continue
-        if roots is not None:
-            links = links.union(roots.select("root", "node"))
-        roots = connected_components(links, f"{here}/components")
-        current = classes.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "root", F.coalesce("root", "rep")
-        )
+        if not links.isEmpty():
+            if roots is not None:
+                links = links.union(roots.select("root", "node"))
+            roots = connected_components(links, f"{here}/components")
+        if best is None:
+            # Rows in crowded regions are sorted by new orders and look further, until a partner is hardly missed.
+            lacks = found.where("dst IS NULL").groupBy(F.col("src").alias("rep")).agg(F.sum("lack").alias("lack"))
+            chance = F.col("chance") + F.lit(float(TREES * _miss(percent / 100, MIN_DEPTH))) + F.coalesce("lack", F.lit(0.0))
+            waiting = waiting.drop("root").join(lacks, "rep", "left").withColumn("chance", chance).drop("lack")
+            waiting = materialize(waiting.where(F.col("chance") > float(np.log(MISSED))), f"{here}/waiting")
+            reach *= 16
+        else:
+            waiting = classes
+        current, waiting = (_with_roots(x, roots) for x in (classes, waiting))
     component = current.select(*keys, F.col("root").alias("component"))
     out = sigs.join(component, keys, "left").select(
         "doc_id",

@@ -52,6 +52,19 @@ def test_near_duplicates_equal_brute_force(spark, tmp_path):
     assert all(r.kept == (d == r.component_id) for d, r in got.items())
 
 
+@pytest.mark.parametrize("n_pairs, n_both", [(30, 1)])
+def test_partners_are_found_among_documents_of_one_template(spark, tmp_path, n_pairs, n_both):
+    """All texts are alike just below the threshold; only those that share a part of their ending reach it."""
+    template, docs = words(164, 2), []
+    for i in range(n_pairs):
+        ending = [f"both{i}x{k}" for k in range(n_both)]
+        docs += [(2 * i + j, " ".join(template + ending + [f"own{i}x{j}x{k}" for k in range(14)])) for j in range(2)]
+    assert components(docs[:8], 85) == {d: d - d % 2 for d, _ in docs[:8]}
+    df = spark.createDataFrame([(d, t, None) for d, t in docs], DOCS)
+    got = near_duplicates.near_duplicate_documents(df, str(tmp_path)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in docs}
+
+
 def test_near_duplicates_of_an_empty_table_and_null_ids(spark, tmp_path):
     assert near_duplicates.near_duplicate_documents(spark.createDataFrame([], DOCS), str(tmp_path / "a")).count() == 0
     df = spark.createDataFrame([(None, "a b c", None), (1, "a b c", None), (1, "a b c", None)], DOCS)
