@@ -10,6 +10,11 @@ enough, so the depth follows the crowding of each region. Sorting is by range,
 which splits a crowded region over tasks. A short sketch drops hopeless
 candidates; the rest is confirmed on the full shingle sets.
 
+Where more texts share a prefix than a row is compared with, as among documents
+made from one template, the rows are sorted again by other orders and compared
+with more neighbours, until a partner at the threshold is missed with a chance of
+at most ``MISSED``. Rows of one component are not compared and take no places.
+
 Defined results for unusual rows: null or empty texts have no shingles and are
 linked with nothing; rows repeating a ``doc_id`` each keep their own row and set; rows
 with a null ``doc_id`` take no part and keep a null component. Extra columns are
@@ -315,7 +320,7 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
     classes = classes.withColumn("chance", F.lit(0.0))
     roots, compared, current, step, reach = None, None, classes.withColumn("root", F.col("rep")), 0, NEIGHBOURS
     waiting = current
-    while step < 3:
+    while step < 3 or not waiting.isEmpty():
         step += 1
         here = f"{workdir}/pass-{step}"
         # The most alike neighbours join most of a large group; then every neighbour of another component is compared.

@@ -52,7 +52,7 @@ def test_near_duplicates_equal_brute_force(spark, tmp_path):
     assert all(r.kept == (d == r.component_id) for d, r in got.items())
 
 
-@pytest.mark.parametrize("n_pairs, n_both", [(30, 1)])
+@pytest.mark.parametrize("n_pairs, n_both", [(30, 1), (250, 6)])
 def test_partners_are_found_among_documents_of_one_template(spark, tmp_path, n_pairs, n_both):
     """All texts are alike just below the threshold; only those that share a part of their ending reach it."""
     template, docs = words(164, 2), []
