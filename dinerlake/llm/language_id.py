@@ -48,7 +48,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class LanguageModels:
     """Per order: sorted sequences with log-probabilities, and contexts with log back-off weights.
 
-    ``limits`` holds per language the mean and spread of calibration cross-entropies.
+    ``limits`` holds per language the median of calibration cross-entropies and their spread around it.
     """
 
     languages: list[str]
@@ -169,13 +169,15 @@ def learn(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
         return LanguageModels([], [], [], np.zeros((0, 2)))
     models = fit(counts)
     trial = identify(sample.where(held), models, keep=["lang"]).where("lang = lang_pred")
-    stats = trial.groupBy("lang").agg(
-        F.expr("percentile(cross_entropy, 0.5)").alias("mid"),
-        F.stddev_pop((F.col("cross_entropy")) * F.sqrt("n_letters")).alias("spread"),
-    )
+    found = trial.select("lang", "cross_entropy", "n_letters").toArrow()
+    langs, entropy, sizes = np.array(found["lang"].to_pylist(), object), found["cross_entropy"].to_numpy(), found["n_letters"].to_numpy()
     limits = np.tile([np.log(ALPHABET), 0.0], (len(models.languages), 1))
-    for r in stats.collect():
-        limits[models.languages.index(r["lang"])] = r["mid"], r["spread"] or 0.0
+    for i, lang in enumerate(models.languages):
+        own = langs == lang
+        if own.any():
+            mid = np.median(entropy[own])
+            # Deviations from the middle shrink with the root of a text's length.
+            limits[i] = mid, ((entropy[own] - mid) * np.sqrt(sizes[own])).std()
     return LanguageModels(models.languages, models.sequences, models.contexts, limits)
 
 

@@ -124,6 +124,20 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify(spark.createDataFrame(rows[:3], schema), nothing).collect()} == {"und"}
 
 
+def test_unlearned_texts_are_rejected_whatever_lengths_were_learned(spark):
+    def text(letters, seed):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(rng.choice([4, 20, 80, 300])))
+
+    schema = "doc_id long, text string, lang string"
+    learned = [(i, text("abcde", i), "aa") for i in range(200)]
+    models = language_id.learn(spark.createDataFrame(learned, schema))
+    trial = [(i, text("abcde", i), "aa") for i in range(200, 300)] + [(i, text("klmnopqrst", i), None) for i in range(300, 400)]
+    got = language_id.identify(spark.createDataFrame(trial, schema), models, keep=["doc_id"]).collect()
+    assert {r.doc_id for r in got if r.rejected and r.n_letters > 100} == {r.doc_id for r in got if r.doc_id >= 300 and r.n_letters > 100}
+    assert not any(r.rejected for r in got if r.doc_id < 300)
+
+
 def test_character_models_are_distributions():
     from dinerlake.llm.letters import GAP, grams, letter_codes
 
