@@ -165,7 +165,8 @@ def nearest_by_product(embeddings: DataFrame, is_query, workdir: str, k: int = 2
             before[cell] = total
             total += counts[cell]
         needed += [before[c] for c in cells]
-    budget = int(np.quantile(needed, recall)) + 1 if needed else 1
+    # At least k others besides the query's own row.
+    budget = max(int(np.quantile(needed, recall)) + 1 if needed else 1, k + 1)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

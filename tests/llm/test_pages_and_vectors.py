@@ -96,6 +96,12 @@ def test_vector_groups_equal_brute_force(spark, tmp_path, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in (9001, 9002, 9003, 9004, 9005, None))
 
 
+def test_vector_search_fills_every_rank_with_the_least_budget(spark, tmp_path):
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors(1500))], EMBEDDINGS)
+    got = vector_search.nearest_by_product(df, df.vec_id % 20 == 0, str(tmp_path), recall=0.0)
+    assert got.count() == 75 * 20
+
+
 def test_vector_search_recall(spark, tmp_path):
     from pyspark.sql import functions as F
 
