@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dinerlake.context import new_workspace
 from dinerlake.llm import (
     bpe,
+    exact_search,
     language_id,
     main_text,
     packing,
@@ -116,3 +117,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is 0.93 or more."""
     workdir = new_workspace(spark, "vector-duplicates")
     return vector_duplicates.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), workdir)
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest integer inner product, for every fiftieth vector."""
+    workdir = new_workspace(spark, "exact-search")
+    return exact_search.largest_products(_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", workdir)
