@@ -34,7 +34,7 @@ SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 20_000
 # Share of the squared length that the first, fully summed dimensions carry.
 ENERGY = 0.8
-_TILE = 1024
+_TILE = 512
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -56,10 +56,14 @@ def _rotation(sample: np.ndarray) -> tuple[np.ndarray, int]:
     return vector[:, ::-1], int(np.searchsorted(share, ENERGY)) + 1
 
 
-def _products(a: np.ndarray, b: np.ndarray, largest: float) -> np.ndarray:
-    """Row by row products in exact integers; doubles hold them exactly up to 2**53."""
+def _products(q: np.ndarray, row: np.ndarray, x: np.ndarray, column: np.ndarray, largest: float) -> np.ndarray:
+    """``q[row] * x[column]`` summed, in exact integers; doubles hold them exactly up to 2**53."""
     kind = np.float64 if largest < 2**53 else np.int64
-    return np.einsum("ij,ij->i", a.astype(kind), b.astype(kind)).astype(np.int64)
+    q, x, out = q.astype(kind), x.astype(kind), np.empty(len(row), np.int64)
+    # A bounded number of gathered components at a time.
+    for part in np.array_split(np.arange(len(row)), 1 + len(row) * q.shape[1] // (1 << 21)):
+        out[part] = np.einsum("ij,ij->i", q[row[part]], x[column[part]])
+    return out
 
 
 def _search(entries: pd.DataFrame, queries: pd.DataFrame, k: int, turn: np.ndarray, summed: int) -> pd.DataFrame:
@@ -87,11 +91,11 @@ def _search(entries: pd.DataFrame, queries: pd.DataFrame, k: int, turn: np.ndarr
                 break
             bound = q_turned[alive, :summed] @ turned[tile, :summed].T + q_rest[alive, None] * rest[tile]
             row, column = np.nonzero(bound + slack[alive, None] >= beat[alive, None])
-            row, column = alive[row], first + column
-            other = own[row] != ids[column]
+            row = alive[row]
+            other = own[row] != ids[tile][column]
             row, column = row[other], column[other]
-            score = _products(q[row], x[column], float(size.max(initial=0) * long[first]))
-            row, found, score = (np.concatenate(c) for c in zip(best, (row, ids[column], score)))
+            score = _products(q, row, x[tile], column, float(size.max() * long[first]))
+            row, found, score = (np.concatenate(c) for c in zip(best, (row, ids[tile][column], score)))
             order = np.lexsort((found, -score, row))
             ranked = row[order]
             place = np.arange(len(order)) - np.searchsorted(ranked, ranked)

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,8 +122,11 @@ def _compare_all(queries: np.ndarray, ids: np.ndarray, k: int):
     return run
 
 
-def nearest_by_product(embeddings: DataFrame, is_query, workdir: str, k: int = 20, recall: float = 0.98) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` rows with the largest products, per row where ``is_query`` holds."""
+def nearest_by_product(embeddings: DataFrame, is_query: Column | str, workdir: str, k: int = 20, recall: float = 0.98) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` rows with the largest products, per row where ``is_query`` holds.
+
+    ``is_query`` is a condition on ``vec_id``, as SQL or with unbound column names.
+    """
     spark = embeddings.sparkSession
     rows = materialize(usable_vectors(embeddings), f"{workdir}/vectors")
     n = rows.count()

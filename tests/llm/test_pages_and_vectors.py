@@ -98,7 +98,7 @@ def test_vector_groups_equal_brute_force(spark, tmp_path, monkeypatch):
 
 def test_vector_search_fills_every_rank_with_the_least_budget(spark, tmp_path):
     df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors(1500))], EMBEDDINGS)
-    got = vector_search.nearest_by_product(df, df.vec_id % 20 == 0, str(tmp_path), recall=0.0)
+    got = vector_search.nearest_by_product(df, "vec_id % 20 = 0", str(tmp_path), recall=0.0)
     assert got.count() == 75 * 20
 
 
