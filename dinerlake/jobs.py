@@ -26,8 +26,10 @@ from dinerlake.operators import resolve as E
 from dinerlake.operators.components import linked_components
 from dinerlake.operators.fuzzy import similar_name_pairs
 from dinerlake.operators.ingest import stamp_ingestion as stamp
+from dinerlake.operators.matching import known_business, match_businesses, matching_accuracy
 from dinerlake.plans import refresh as R
 from dinerlake.plans.build import ListingBuild, table_file
+from dinerlake.plans.dimension_history import DimensionHistory
 from dinerlake.sources.tables import materialize, read_table, write_table
 
 
@@ -504,6 +506,20 @@ def entity_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.entity_match_accuracy(ListingBuild(spark, feed).keyed)
 
 
+def learned_business_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records grouped by business, learned from half of the businesses that listing URLs name.
+
+    The accuracy on the other half is stored beside the result, as ``accuracy``.
+    """
+    workdir = new_workspace(spark, "business_matching")
+    records = materialize(FD.feed_redelivery_dedup(_feed(spark, data_dir)), f"{workdir}/records")
+    known = records.select("record_id", known_business().alias("business")).where("business IS NOT NULL")
+    learning = F.md5("business") < "8"
+    groups = materialize(match_businesses(records, known.where(learning), workdir), f"{workdir}/groups")
+    write_table(matching_accuracy(groups, known.where(~learning)), f"{workdir}/accuracy")
+    return groups
+
+
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of feed rows equal in all nine listing fields."""
     return FD.exact_duplicate_listings(_feed(spark, data_dir))
@@ -559,6 +575,13 @@ def daily_quality_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*Q.SNAPSHOT_COLUMNS)
 
 
+def entity_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each restaurant's published attributes, with its validity dates."""
+    history = DimensionHistory(spark, new_workspace(spark, "dimension_history"))
+    history.add(ListingBuild.from_dir(spark, data_dir).keyed)
+    return history.table()
+
+
 # --- streams ------------------------------------------------------------------------------------------
 
 

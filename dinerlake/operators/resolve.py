@@ -151,9 +151,9 @@ def confidence_score(survivors: DataFrame, key: str = "restaurant_id") -> DataFr
     return survivors.select(key, confidence_score_col().alias("confidence_score"))
 
 
-def entity_aggregates(records: DataFrame, key: str = "match_key") -> DataFrame:
-    """All per-entity aggregates of the golden table in one aggregation on ``key``."""
-    return records.groupBy(key).agg(
+def entity_aggregates(records: DataFrame, *keys: str) -> DataFrame:
+    """All per-entity aggregates of the golden table in one aggregation on ``keys``, ``match_key`` if none is given."""
+    return records.groupBy(*(keys or ["match_key"])).agg(
         *[F.max(src).alias(dst) for dst, src in SURVIVOR_RULES.items()],
         *_categories_agg(),
         F.max("price_band").alias("price_band"),
