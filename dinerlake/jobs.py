@@ -20,10 +20,12 @@ from dinerlake.functions import text
 from dinerlake.operators import clean as C
 from dinerlake.operators import enrich as N
 from dinerlake.operators import feeds as FD
+from dinerlake.operators import locations
 from dinerlake.operators import marts as D
 from dinerlake.operators import quality as Q
 from dinerlake.operators import resolve as E
 from dinerlake.operators.components import linked_components
+from dinerlake.operators.credibility import credible_attributes as credible
 from dinerlake.operators.fuzzy import similar_name_pairs
 from dinerlake.operators.ingest import stamp_ingestion as stamp
 from dinerlake.operators.matching import known_business, match_businesses, matching_accuracy
@@ -520,6 +522,33 @@ def learned_business_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups
 
 
+def credible_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's most credible attributes; the senders' reliability is stored beside them."""
+    workdir = new_workspace(spark, "credible_attributes")
+    keyed = ListingBuild(spark, FD.feed_redelivery_dedup(_feed(spark, data_dir))).keyed
+    chosen, reliability = credible(keyed, _table(spark, data_dir, "feed_files"), workdir)
+    write_table(reliability, f"{workdir}/reliability")
+    return chosen
+
+
+def rating_at_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating, review count and closed flag known when each listing was delivered."""
+    columns = ["record_id", "source_file", "delivered_at", "restaurant_yelp_url"]
+    records = C.extract_business_id(FD.feed_redelivery_dedup(_feed(spark, data_dir, columns)), out="biz_slug")
+    return N.rating_at_delivery(records, _table(spark, data_dir, "provider_responses"))
+
+
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A usable location for every listing that has or can be given one."""
+    return locations.repair_locations(FD.feed_redelivery_dedup(_feed(spark, data_dir)))
+
+
+def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other restaurants of each restaurant, with their distance."""
+    points = locations.restaurant_points(FD.feed_redelivery_dedup(_feed(spark, data_dir)))
+    return locations.nearest_restaurants(points, new_workspace(spark, "nearest_restaurants"))
+
+
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of feed rows equal in all nine listing fields."""
     return FD.exact_duplicate_listings(_feed(spark, data_dir))

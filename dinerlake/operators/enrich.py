@@ -267,3 +267,40 @@ def provider_response_latency(responses: DataFrame) -> DataFrame:
         *[f"p{p}_seconds" for p in LATENCY_PERCENTS],
         percent(F.col("timeouts"), F.col("requests")).alias("timeout_rate"),
     )
+
+
+KNOWN_FIELDS = ["response_id", "responded_at", "rating", "review_count", "is_closed"]
+
+
+def rating_at_delivery(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per record, the provider's latest successful answer that had come when it was delivered.
+
+    ``records`` holds record_id, delivered_at and biz_slug. An as-of join without pairs:
+    records and answers of a slug are put in order of time, and the last answer is carried
+    on. This happens per day, and only each day's last answer is carried to later days, so
+    a slug with many rows is spread over tasks.
+    """
+    answer = F.struct(*KNOWN_FIELDS)
+    answers = responses.where("status = 'success' AND responded_at IS NOT NULL").select(
+        F.lit(None).cast("long").alias("record_id"), F.col("responded_at").alias("at"), "biz_slug", answer.alias("answer")
+    )
+    asked = records.select("record_id", F.col("delivered_at").alias("at"), "biz_slug", F.lit(None).cast(answers.schema["answer"].dataType).alias("answer"))
+    # A record without a slug matches nothing and need not be sorted.
+    events = asked.where("biz_slug IS NOT NULL").unionByName(answers).withColumn("day", utc_date("at"))
+    order = F.when(F.col("answer").isNotNull(), F.struct("at", "answer.response_id"))
+    days = events.groupBy("biz_slug", "day").agg(F.max_by("answer", order).alias("last"))
+    earlier = Window.partitionBy("biz_slug").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("biz_slug", "day", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    # An answer at the very time of delivery counts.
+    within = Window.partitionBy("biz_slug", "day").orderBy("at", F.col("answer").isNull(), "answer.response_id")
+    known = events.withColumn("known", F.last("answer", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    known = known.where("answer IS NULL").join(days, ["biz_slug", "day"])
+    known = known.select("record_id", "at", "biz_slug", F.coalesce("known", "carried").alias("answer"))
+    found = known.unionByName(asked.where("biz_slug IS NULL"))
+    return found.select(
+        "record_id",
+        F.col("at").alias("delivered_at"),
+        "biz_slug",
+        *[f"answer.{c}" for c in KNOWN_FIELDS[:-1]],
+        F.coalesce("answer.is_closed", F.lit(False)).alias("is_closed"),
+    )
