@@ -7,8 +7,9 @@ trees of the forest). Every tree is sorted across the cluster, and the rows next
 to each other that share a prefix are the candidates: where many texts are alike
 the nearest neighbours share long prefixes, elsewhere ``MIN_DEPTH`` values are
 enough, so the depth follows the crowding of each region. Sorting is by range,
-which splits a crowded region over tasks. A short sketch drops hopeless
-candidates; the rest is confirmed on the full shingle sets.
+which splits a crowded region over tasks. Two sketches drop hopeless candidates where
+they are found, so pairs of one template that are not alike enough never leave the task;
+the rest is confirmed on the full shingle sets.
 
 Where more texts share a prefix than a row is compared with, as among documents
 made from one template, the rows are sorted again by other orders and compared
@@ -43,6 +44,8 @@ MIN_DEPTH = 3
 NEIGHBOURS = 64
 BEST = 6
 SKETCH = 128
+# Bits that hold, for each text, whether an odd number of its shingles falls on them.
+PARITY_BITS = 1024
 # Chance of missing a partner at the threshold below which a text is not sorted again.
 MISSED = 0.001
 
@@ -61,8 +64,20 @@ def _rows_of(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), width)
 
 
+def _parities(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """PARITY_BITS bits per text that has shingles.
+
+    Two texts differ in at most as many bits as there are shingles in only one of them.
+    """
+    sizes = np.diff(begins)
+    sizes = sizes[sizes > 0]
+    bit = (shingles >> np.uint64(20)).astype(np.int64) % PARITY_BITS
+    counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * PARITY_BITS + bit, minlength=len(sizes) * PARITY_BITS)
+    return np.packbits((counts % 2).astype(np.uint8).reshape(len(sizes), PARITY_BITS), axis=1)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, key_a, key_b, signature): the two keys identify the shingle set."""
+    """(doc_id, n_shingles, key_a, key_b, signature, parity): the two keys identify the shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,11 +87,13 @@ def signatures(docs: DataFrame) -> DataFrame:
                 full = sizes > 0
                 keys = np.zeros((2, len(sizes)), np.uint64)
                 sigs = np.zeros((len(sizes), TREES * DEPTH), ">u4")
+                parity = np.zeros((len(sizes), PARITY_BITS // 8), np.uint8)
                 if full.any():
                     at = begins[:-1][full]
                     keys[0, full] = np.add.reduceat(shingles, at)
                     keys[1, full] = np.bitwise_xor.reduceat(shingles * (shingles >> np.uint64(7) | np.uint64(1)), at)
                     sigs[full] = minhash(shingles, begins, TREES * DEPTH)
+                    parity[full] = _parities(shingles, begins)
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(row, len(sizes)).cast(pa.int64()),
@@ -84,12 +101,13 @@ def signatures(docs: DataFrame) -> DataFrame:
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
                         _fixed_binary(sigs),
+                        _fixed_binary(parity),
                     ],
-                    names=["doc_id", "n_shingles", "key_a", "key_b", "signature"],
+                    names=["doc_id", "n_shingles", "key_a", "key_b", "signature", "parity"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key_a long, key_b long, signature binary"
+        run, "doc_id long, n_shingles long, key_a long, key_b long, signature binary, parity binary"
     )
 
 
@@ -113,8 +131,9 @@ def _tree_rows(trees: int, order: np.ndarray) -> Callable[[Iterator[pa.RecordBat
                         batch.column(1),
                         sketch,
                         batch.column(3),
+                        batch.column(4),
                     ],
-                    names=["tree", "prefix", "doc_id", "n_shingles", "sketch", "root"],
+                    names=["tree", "prefix", "doc_id", "n_shingles", "sketch", "root", "parity"],
                 )
 
     return run
@@ -133,6 +152,7 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarra
             batch.column(3).to_numpy(),
             _rows_of(batch.column(4), SKETCH),
             batch.column(5).to_numpy(),
+            _rows_of(batch.column(6), PARITY_BITS // 8).view(np.uint64),
         ]
         last = (rows[0] == rows[0][-1]) & (rows[1][:, :MIN_DEPTH] == rows[1][-1, :MIN_DEPTH]).all(axis=1)
         cut = int(np.argmax(last))
@@ -197,7 +217,7 @@ def _neighbour_pairs(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = True
-        for (tree, prefix, doc, size, sketch, root), last in _regions(batches):
+        for (tree, prefix, doc, size, sketch, root, parity), last in _regions(batches):
             n = len(doc)
             new = (tree[1:] != tree[:-1]) | (prefix[1:, :MIN_DEPTH] != prefix[:-1, :MIN_DEPTH]).any(axis=1)
             region = np.concatenate([[0], np.cumsum(new)])
@@ -223,6 +243,10 @@ def _neighbour_pairs(
                         break
                     near = 100 * np.minimum(size[at], size[row]) >= percent * np.maximum(size[at], size[row])
                     row, at = row[near], at[near]
+                    # At the threshold this many shingles are in one set only, and no more bits differ than that.
+                    apart = np.bitwise_count(parity[at] ^ parity[row]).sum(axis=1, dtype=np.int64)
+                    near = (100 + percent) * apart <= (100 - percent) * (size[at] + size[row])
+                    row, at = row[near], at[near]
                     alike = (sketch[at] == sketch[row]).mean(axis=1)
                     near = alike >= least
                     found.append((row[near], at[near], alike[near]))
@@ -269,8 +293,8 @@ def _neighbours(
     classes: DataFrame, percent: int, trees: int, best: int | None, reach: int, order: np.ndarray, whole: bool
 ) -> DataFrame:
     """(src, dst, lack) of ``_neighbour_pairs`` over the forest of ``classes``."""
-    forest = classes.select("rep", "n_shingles", "signature", "root").mapInArrow(
-        _tree_rows(trees, order), "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long"
+    forest = classes.select("rep", "n_shingles", "signature", "root", "parity").mapInArrow(
+        _tree_rows(trees, order), "tree int, prefix binary, doc_id long, n_shingles long, sketch binary, root long, parity binary"
     )
     if whole:
         dealt = forest.repartition("tree", F.substring("prefix", 1, 4 * MIN_DEPTH))
@@ -313,9 +337,9 @@ def near_duplicate_documents(docs: DataFrame, workdir: str, percent: int = 85) -
     sigs = materialize(signatures(docs), f"{workdir}/signatures")
     usable = sigs.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     keys = ["n_shingles", "key_a", "key_b"]
-    classes = usable.groupBy(*keys).agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+    classes = usable.groupBy(*keys).agg(F.min(F.struct("doc_id", "signature", "parity")).alias("first"))
     classes = materialize(
-        classes.select(*keys, F.col("first.doc_id").alias("rep"), "first.signature"), f"{workdir}/classes"
+        classes.select(*keys, F.col("first.doc_id").alias("rep"), "first.signature", "first.parity"), f"{workdir}/classes"
     )
     classes = classes.withColumn("chance", F.lit(0.0))
     roots, compared, current, step, reach = None, None, classes.withColumn("root", F.col("rep")), 0, NEIGHBOURS

@@ -224,3 +224,17 @@ def test_the_fullest_combination_is_found():
         used = packing.fullest(counts, sorted(counts, reverse=True), room)
         assert sum(k * v for k, v in used.items()) == max(sums)
         assert all(n <= counts[x] for x, n in used.items())
+
+
+def test_many_texts_of_one_template_equal_brute_force(spark, tmp_path):
+    rng = random.Random(6)
+    base = words(140, 9)
+    docs = []
+    for i in range(300):
+        text = base[:]
+        for at in rng.sample(range(140), rng.randint(0, 6)):
+            text[at] = rng.choice(WORDS)
+        docs.append((i, " ".join(text)))
+    df = spark.createDataFrame([(d, t, "extra") for d, t in docs], DOCS)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_documents(df, str(tmp_path)).collect()}
+    assert got == components(docs, 85)
