@@ -11,6 +11,10 @@ _LINKS = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li>
 _BODY = f"<h1>{_SHORT}</h1><p>{_LONG}{_MORE}</p><h2>Costs</h2><p>{_LONG}</p><ul><li>Steel and stone</li><li>{_MORE}</li></ul><blockquote>{_MORE}</blockquote><p>See also <a href='/x'>the plan</a>.</p>"
 _NOTICE = "We use cookies to improve this site. By going on you accept our policy."
 _REMARK = "Great news, I have waited for this bridge since my school days and hope it opens soon."
+# Another article, in elements whose names say nothing.
+_PLAIN = "Bees returned to the roof of the library this year, where two pupils now count them every morning before school. "
+_PLAIN_MORE = "Their teacher hopes for ten jars of honey by autumn, though a wet summer could still halve that number, she warned. "
+_BARE_LINKS = "<a href='/'>Start</a> <a href='/shop'>Shop</a> <a href='/help'>Help</a>"
 
 LABELLED_PAGES = [
     f"<html><body><header>{_SHORT}<nav>{_LINKS}</nav></header><main data-main=1>{_BODY}</main><aside>{_LINKS}<p>{_MORE}</p></aside><footer><p>All rights reserved. {_NOTICE}</p></footer></body></html>",
@@ -23,4 +27,7 @@ LABELLED_PAGES = [
     f"<html><body><header class='site'><h1>{_SHORT}</h1></header><article data-main=1><header><h1>{_SHORT}</h1></header>{_BODY}<table><tr><th>Year</th><td>1,200</td></tr></table><pre>a = b</pre></article><aside class='sidebar'><p>{_LONG}</p></aside><div class='alert notice gdpr consent'>{_NOTICE}</div><footer class='site'>{_LINKS}</footer></body></html>",
     f"<html><body><h1 data-main=1>{_SHORT}</h1><p data-main=1>{_LONG}</p><p data-main=1>{_MORE}</p><p data-main=1>{_LONG}{_MORE}</p><div role='navigation'>{_LINKS}</div></body></html>",
     f"<html><body><div role='banner'>{_SHORT}</div><div role='main' data-main=1>{_BODY}</div><div role='complementary'><p>{_LONG}</p></div><div id='disqus thread discussion'><p>{_REMARK}</p><p>{_REMARK}</p></div><div role='contentinfo'>{_NOTICE}</div></body></html>",
+    f"<html><body><div>{_BARE_LINKS}</div><div data-main=1><div>{_PLAIN}</div><div>{_PLAIN_MORE}</div><div>{_PLAIN}{_PLAIN_MORE}</div></div><div>{_BARE_LINKS}</div></body></html>",
+    f"<html><body><div data-main=1>{_PLAIN}</div><div data-main=1>{_PLAIN_MORE}</div><div data-main=1>{_PLAIN_MORE}{_PLAIN}</div><div>{_BARE_LINKS}</div></body></html>",
+    f"<html><body><div><div>{_BARE_LINKS}</div></div><div data-main=1><div><div>{_PLAIN}</div></div><div><div>{_PLAIN_MORE}{_PLAIN}</div></div></div></body></html>",
 ]

@@ -33,6 +33,9 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+# A comment or an element without markup inside, and the end of one.
+_OPEN_ENDED = re.compile(r"<!--|<(?:script|style|noscript|template|textarea|title|svg|iframe|select|object)\b", re.I)
+_ENDED = re.compile(r"(?:-->|</[a-z]+\s*>)\Z", re.I)
 _NAMES = re.compile(r"""\b(class|id|role|data-main)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|\d+")
 # Elements inside a line of text; all others begin a block of their own.
@@ -62,6 +65,7 @@ class _Builder:
     nodes: list[Node] = field(default_factory=lambda: [Node(-1, ["tag=page"], tag="page", label=0)])
     open: list[int] = field(default_factory=lambda: [0])
     parts: list[str] = field(default_factory=list)
+    counts: Counter[str] = field(default_factory=Counter)
     linked: int = 0
     in_link: int = 0
 
@@ -78,10 +82,13 @@ class _Builder:
 
     def close(self, tags: set[str] | frozenset[str], scopes: frozenset[str]) -> None:
         """Close the innermost open element of ``tags`` unless one of ``scopes`` lies within it."""
+        if not any(self.counts[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag
             if tag in tags:
                 self.flush()
+                self.counts.subtract(self.nodes[i].tag for i in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in scopes:
@@ -92,7 +99,7 @@ class _Builder:
         if tag in _CLOSES:
             self.close(_CLOSES[tag], _SCOPES)
         if self.nodes[self.open[-1]].tag == "p":
-            self.open.pop()
+            self.counts[self.nodes[self.open.pop()].tag] -= 1
         features, label = [f"tag={tag}"], self.nodes[self.open[-1]].label
         if "=" in rest:
             for name, value in _NAMES.findall(rest):
@@ -103,12 +110,15 @@ class _Builder:
         self.nodes.append(Node(self.open[-1], list(dict.fromkeys(features)), None, label, tag))
         if tag not in _VOID:
             self.open.append(len(self.nodes) - 1)
+            self.counts[tag] += 1
 
 
 def parse(page: str) -> list[Node]:
     """The page's tree in page order; every parent comes before its children."""
-    tree, at = _Builder(), 0
-    for token in _TOKEN.finditer(page):
+    tree, at, token = _Builder(), 0, None
+    # No tag ends behind the last ">", so the search for one stops there.
+    end = page.rfind(">") + 1
+    for token in _TOKEN.finditer(page, 0, end):
         if token.start() > at:
             part = page[at : token.start()]
             tree.parts.append(part)
@@ -127,7 +137,9 @@ def parse(page: str) -> list[Node]:
             tree.in_link = 0
         else:
             tree.start(tag, token["rest"])
-    tree.parts.append(page[at:])
+    if not (token and at == end and _OPEN_ENDED.match(token[0]) and not _ENDED.search(token[0][-64:])):
+        # Only a comment may begin in the rest.
+        tree.parts.append(page[at:].partition("<!--")[0])
     tree.flush()
     return tree.nodes
 

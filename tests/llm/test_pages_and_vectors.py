@@ -1,6 +1,7 @@
 """Operators on web pages and embeddings. All pages and vectors are made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -121,3 +122,19 @@ def test_vector_search_recall(spark, tmp_path):
     few = vector_search.nearest_by_product(df.where("vec_id < 3"), F.col("vec_id") == 0, str(tmp_path / "b")).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert vector_search.nearest_by_product(df.limit(0), F.col("vec_id") == 0, str(tmp_path / "c")).count() == 0
+
+
+def test_main_text_of_plain_elements_and_of_unclosed_tags():
+    # Made-up pages whose elements have no telling names, and pages that never close a tag.
+    first = "The old mill on the river was sold last week to local bakers, who plan to grind their own flour there again."
+    second = "Nobody had used the wheel since the flood, and its beams will need months of careful repair before it turns."
+    model = main_text.train(main_text.LABELLED_PAGES)
+    menu = "<div><a href='/'>Home</a> <a href='/b'>Shop</a></div>"
+    for body in (f"<div>{first}</div><div>{second}</div>", f"<div><div>{first}</div><div>{second}</div></div>"):
+        assert main_text.main_text(f"<html><body>{menu}{body}</body></html>", model) == f"{first}\n\n{second}"
+    start = time.monotonic()
+    for page in ("<a" * 100_000, "<div " * 100_000, "<p>x</p><!-- " + "<b" * 100_000):
+        main_text.main_text(page, model)
+    assert time.monotonic() - start < 3
+    assert main_text.parse("<p>a</p><script>b")[-1].text == main_text.parse("<p>a</p><!-- b")[-1].text == "a"
+    assert main_text.parse("<p>a</p><script>b</script> c")[-1].text == "c"
