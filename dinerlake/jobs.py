@@ -22,6 +22,7 @@ from dinerlake.operators import enrich as N
 from dinerlake.operators import feeds as FD
 from dinerlake.operators import locations
 from dinerlake.operators import marts as D
+from dinerlake.operators import patterns
 from dinerlake.operators import quality as Q
 from dinerlake.operators import resolve as E
 from dinerlake.operators.components import linked_components
@@ -549,6 +550,12 @@ def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.nearest_restaurants(points, new_workspace(spark, "nearest_restaurants"))
 
 
+def common_attribute_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories, price bands and areas that often occur together in a restaurant."""
+    keyed = ListingBuild.from_dir(spark, data_dir).keyed
+    return patterns.common_attribute_sets(keyed, new_workspace(spark, "attribute_sets"))
+
+
 def exact_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of feed rows equal in all nine listing fields."""
     return FD.exact_duplicate_listings(_feed(spark, data_dir))
