@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 def usable_vectors(embeddings: DataFrame, *columns: str) -> DataFrame:
     """(vec_id, vector array<double>, ``columns``) of rows that can be compared.
 
-    Null, empty and zero vectors, those with a null or non-finite component, and
-    those of another length than most are left out, as are rows without vec_id.
+    Null, empty and zero vectors and those with a null or non-finite component are left
+    out, as are rows without vec_id. Shorter vectors are filled up with zeros.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = embeddings.select("vec_id", vector.alias("vector"), *columns).where("vec_id IS NOT NULL")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(finite & F.exists("vector", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (sizes["size"] if sizes else 0))
+    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    return rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))))
 
 
 def matrix(column: pa.Array) -> np.ndarray:

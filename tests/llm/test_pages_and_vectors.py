@@ -74,7 +74,7 @@ def vectors(n, seed=1):
     return x
 
 
-ODD_VECTORS = [(9001, None, 1), (9002, [0.0] * 16, 1), (9003, [float("nan")] * 16, 1), (9004, [None] * 16, 1), (9005, [1.0], 1), (None, [1.0] * 16, 1)]
+ODD_VECTORS = [(9001, None, 1), (9002, [0.0] * 16, 1), (9003, [float("nan")] * 16, 1), (9004, [None] * 16, 1), (9005, [], 1), (None, [1.0] * 16, 1)]
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
 
@@ -106,11 +106,12 @@ def test_vector_search_fills_every_rank_with_the_least_budget(spark, tmp_path):
 def test_vector_search_recall(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    x = vectors(1500)
-    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    # The last vector is delivered without its trailing zeros.
+    x = np.vstack([vectors(1500), np.eye(16)[0] * 3])
+    rows = [(i, v.tolist()[: 1 if i == 1500 else None], 0) for i, v in enumerate(x)]
     df = spark.createDataFrame(rows + ODD_VECTORS, EMBEDDINGS)
     got = vector_search.nearest_by_product(df, F.col("vec_id") % 20 == 0, str(tmp_path / "a")).toPandas()
-    assert len(got) == 75 * 20
+    assert len(got) == 76 * 20
     hits = 0
     for query, found in got.groupby("query_id"):
         score = x @ x[query]
