@@ -292,7 +292,7 @@ def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone, coordinate and website presence per entity."""
-    return D.presence_flags(ListingBuild.from_dir(spark, data_dir).golden)
+    return D.presence_flags(ListingBuild.from_dir(spark, data_dir).golden_once)
 
 
 def linked_entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +382,7 @@ def entity_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of bronze, clean and golden."""
     build = ListingBuild.from_dir(spark, data_dir)
-    return Q.layer_counts(build.bronze, build.clean, build.golden)
+    return Q.layer_counts(build.bronze, build.clean, build.golden_once)
 
 
 def defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of raw records removed by merging."""
     build = ListingBuild.from_dir(spark, data_dir)
-    return Q.dedup_rate(build.bronze, build.golden)
+    return Q.dedup_rate(build.bronze, build.golden_once)
 
 
 def quality_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,13 +420,12 @@ def batch_quality_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and records per category of the golden table."""
-    return D.category_entity_counts(ListingBuild.from_dir(spark, data_dir).golden)
+    return D.category_entity_counts(ListingBuild.from_dir(spark, data_dir).golden_once)
 
 
 def confidence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities and records by confidence score and merge reason."""
-    build = ListingBuild.from_dir(spark, data_dir, pin_ids=True)
-    return D.confidence_distribution(build.golden, build.crosswalk)
+    return D.confidence_distribution(ListingBuild.from_dir(spark, data_dir).clean)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

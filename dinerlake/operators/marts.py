@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.context import RunContext
+from dinerlake.operators.resolve import confidence_score_col, entity_aggregates, explain_match_cols, match_key
 
 DIMENSION_COLUMNS = [
     "restaurant_id",
@@ -123,15 +124,13 @@ def category_entity_counts(golden: DataFrame) -> DataFrame:
     )
 
 
-def confidence_distribution(golden: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def confidence_distribution(clean: DataFrame) -> DataFrame:
     """Entities and records by (confidence score, merge reason).
 
-    An entity's reason is the one its crosswalk rows share; it is reduced to
-    one row per entity with a partial aggregation before the join."""
-    reasons = crosswalk.groupBy("restaurant_id").agg(F.min("merge_reason").alias("merge_reason"))
+    All records of an entity share their merge reason, so it joins the match key as a
+    grouping key and one aggregation gives both."""
+    entities = entity_aggregates(match_key(clean).withColumns(explain_match_cols()), "match_key", "merge_reason")
     return (
-        golden.select("restaurant_id", "confidence_score", "source_count")
-        .join(reasons, "restaurant_id", "left")
-        .groupBy("confidence_score", "merge_reason")
+        entities.groupBy(confidence_score_col().alias("confidence_score"), "merge_reason")
         .agg(F.count(F.lit(1)).alias("entity_count"), F.sum("source_count").cast("long").alias("record_count"))
     )

@@ -76,9 +76,14 @@ class ListingBuild:
         """Clean rows (feed columns kept) with match_key, match_tier and restaurant_id."""
         return keyed_records(self.clean_wide)
 
+    @property
+    def golden_once(self) -> DataFrame:
+        """The golden layer planned in place, for a report that reads it once."""
+        return golden_records(self.clean, self.ctx)
+
     @cached_property
     def golden(self) -> DataFrame:
-        return materialize(golden_records(self.clean, self.ctx), self.path("golden"))
+        return materialize(self.golden_once, self.path("golden"))
 
     @property
     def crosswalk(self) -> DataFrame:
