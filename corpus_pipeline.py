@@ -4,7 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 Parquet and read again as the documents of the next stage, so a lost executor or
 a restart never repeats more than one stage. All stages but the last return the
 columns of ``documents``; the last returns the place of every piece of text in
-the training sequences. Rows without a ``doc_id`` pass the stages like others.
+the training sequences. Rows without a ``doc_id`` pass the stages like others, rows that
+repeat one are documents of their own, extra columns are left out, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -44,12 +46,19 @@ def repeated_lines_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the least id."""
+    """Keep one document of each near-duplicate group: the one with the least id.
+
+    Rows are told apart by a number of their own, so repeated and null ids do no harm.
+    """
     workdir = new_workspace(spark, "near-duplicates")
-    found = near_duplicates.near_duplicate_documents(docs, workdir, percent=80)
-    dropped = materialize(found.where(~F.col("kept")).select("doc_id"), f"{workdir}/dropped")
-    possible, others = split_by_keys(docs.select(*COLUMNS), dropped, "doc_id")
-    return possible.join(dropped, "doc_id", "left_anti").select(*COLUMNS).union(others)
+    docs = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), f"{workdir}/numbered")
+    groups = near_duplicates.near_duplicate_documents(docs.select(F.col("row").alias("doc_id"), "text"), workdir, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").join(docs.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    dropped = materialize(docs.select("row").join(kept, "row", "left_anti"), f"{workdir}/dropped")
+    possible, others = split_by_keys(docs, dropped, "row")
+    return possible.join(dropped, "row", "left_anti").select(*COLUMNS).union(others.select(*COLUMNS))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
