@@ -6,13 +6,14 @@ becomes a revisit record without payload that refers to it. Spark's text writer
 stores the records, so lost tasks are repeated and committed like any other
 output: a record's closing blank lines are the line separator.
 
-Archives are read as streams, one record at a time, with the lengths their headers
-state; any WARC file will do, gzipped per record or whole. ``assemble`` joins the
+Archives are read one record at a time, with the lengths their headers state; any WARC
+file will do, gzipped per record or whole. Files that workers can open by path are read
+as streams; from other storage Spark fetches each file whole, so it must fit a task. ``assemble`` joins the
 records of a transaction through their concurrent-to identifiers, whichever side
 states them, and emits one nested row per capture.
 
 Defined results: null pages have an empty payload; rows equal in every column are
-one capture; records that name no capture are left out of assembled rows.
+captures of their own; records that name no capture are left out of assembled rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ _RECORD = (
 
 def _record_id(kind: str) -> Column:
     """A fixed identifier of a page's record of one kind."""
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest", F.lit(kind).alias("kind"))))
+    name = F.md5(F.to_json(F.struct("page_id", "url", "digest", "row", F.lit(kind).alias("kind"))))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -61,6 +61,8 @@ def write_archives(pages: DataFrame, path: str, workdir: str, revisit_bytes: int
     the greatest page_id holds the payload.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    # Stored, so that equal rows keep the numbers that tell them apart.
+    pages = materialize(pages.withColumn("row", F.monotonically_increasing_id()), f"{workdir}/numbered-pages")
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     first = F.max(F.struct("page_id", _record_id("response").alias("holder")))
     groups = pages.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
@@ -100,12 +102,12 @@ def write_archives(pages: DataFrame, path: str, workdir: str, revisit_bytes: int
     records.write.option("lineSep", _END).option("compression", "gzip").text(path)
 
 
-def _open(path: str) -> io.BufferedIOBase:
-    """A stream of the file at a URI, unpacked if it is gzipped."""
-    if path.startswith("file:"):
-        path = "file:///" + path.removeprefix("file:").lstrip("/")
-    system, name = pyarrow.fs.FileSystem.from_uri(path)
-    stream = io.BufferedReader(system.open_input_stream(name, compression=None), 1 << 20)
+def _open(path: str, content: bytes | None) -> io.BufferedIOBase:
+    """A stream of the file, from its ``content`` if given, unpacked if it is gzipped."""
+    if content is None:
+        stream = open("/" + path.removeprefix("file:").lstrip("/"), "rb", 1 << 20)
+    else:
+        stream = io.BufferedReader(io.BytesIO(content))
     return gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
 
 
@@ -132,14 +134,17 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     ``fields`` holds the entries of warc-fields blocks. A digest is the bare
     lower-case SHA-1 of the payload, for revisits as their header states it.
     """
-    files = spark.read.format("binaryFile").load(path).select("path")
+    files = spark.read.format("binaryFile").load(path)
+    first = files.select("path").first()
+    by_path = first is None or first["path"].startswith("file:")
+    files = files.select("path", F.lit(None).cast("binary").alias("content") if by_path else F.col("content"))
     schema = _RECORD + ", payload binary" * with_payload
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for name in batch.column(0).to_pylist():
-                with _open(name) as stream:
+            for name, content in zip(*batch.columns):
+                with _open(name.as_py(), content.as_py()) as stream:
                     for headers, block in records_of(stream):
                         rows.append(_row(headers, block, with_payload))
                         size += len(block) * with_payload + 1000
