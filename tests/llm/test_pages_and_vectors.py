@@ -1,5 +1,6 @@
 """Operators on web pages and embeddings. All pages and vectors are made up for the tests."""
 
+import gzip
 import hashlib
 import time
 
@@ -45,11 +46,16 @@ def test_archives_round_trip(spark, tmp_path):
     long = "é" * 600 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(1, "http://a/1", long), (9, "http://a/9", long), (5, "http://a/5", long), (2, "b\r\nX: y", "short"), (3, None, "short")]
     rows += [(4, "http://a/4", None), (6, "http://a/6", "")]
-    df = spark.createDataFrame([(*r, "extra") for r in rows], PAGES)
+    repeated = [(7, "http://a/7", "twice"), (8, "http://a/8", "x" * 1000)] * 2
+    df = spark.createDataFrame([(*r, "extra") for r in rows + repeated], PAGES)
     web_archive.write_archives(df, str(tmp_path / "archives"), str(tmp_path))
     records = web_archive.read_archives(spark, str(tmp_path / "archives"), with_payload=True)
-    got = {int(r.metadata.fields["page-id"]): r for r in web_archive.assemble(records).collect()}
-    assert len(got) == len(rows)
+    found = [(int(r.metadata.fields["page-id"]), r) for r in web_archive.assemble(records).collect()]
+    assert len(found) == len(rows) + len(repeated)
+    assert sorted((page, r.response.type) for page, r in found if page in (7, 8)) == [
+        (7, "response"), (7, "response"), (8, "response"), (8, "revisit")
+    ]
+    got = dict(found)
     for page, url, html in rows:
         payload = (html or "").encode()
         response = got[page].response
@@ -60,6 +66,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[1].response.refers_to == got[5].response.refers_to == got[9].capture_id
 
 
+def test_archives_are_read_from_their_content(tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    (tmp_path / "a b").write_bytes(gzip.compress(record))
+    for content in (None, record, gzip.compress(record)):
+        with web_archive._open(f"file:{tmp_path}/a b", content) as stream:
+            assert [block for _, block in web_archive.records_of(stream)] == [b"ab"]
+
+
 def test_a_response_may_name_its_request(spark):
     schema = "record_id string, type string, concurrent_to array<string>"
     rows = [("r", "response", ["q"]), ("q", "request", []), ("m", "metadata", ["r"]), ("x", "metadata", [])]
@@ -97,6 +111,12 @@ def test_vector_groups_equal_brute_force(spark, tmp_path, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in (9001, 9002, 9003, 9004, 9005, None))
 
 
+def test_rows_that_repeat_a_vec_id_stay_single(spark, tmp_path):
+    df = spark.createDataFrame([(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 0.0], 0)], EMBEDDINGS)
+    got = vector_duplicates.near_duplicate_vectors(df, str(tmp_path)).collect()
+    assert sorted((r.vec_id, r.component_id) for r in got) == [(1, 1)] * 3 + [(2, 2)]
+
+
 def test_vector_search_fills_every_rank_with_the_least_budget(spark, tmp_path):
     df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors(1500))], EMBEDDINGS)
     got = vector_search.nearest_by_product(df, "vec_id % 20 = 0", str(tmp_path), recall=0.0)
