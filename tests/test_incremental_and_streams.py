@@ -76,6 +76,24 @@ def test_golden_waits_for_files_that_bronze_has_not_loaded(spark):
     assert upserter.golden().agg(F.sum("source_count")).first()[0] == feed.count()
 
 
+def backlog(spark, copies=20):
+    """The made-up feed delivered ``copies`` times under other file names: three files each."""
+    name = F.concat("source_file", F.lit("-"), F.col("id").cast("string"))
+    return made_up_feed(spark).crossJoin(spark.range(copies)).withColumn("source_file", name).drop("id")
+
+
+def test_bronze_takes_a_backlog_in_few_passes(spark):
+    feed = backlog(spark).cache()
+    root = tempfile.mkdtemp(prefix="backlog-bronze-")
+    appender = BronzeAppender(spark, root)
+    assert appender.run(feed) == 60
+    assert sorted(os.listdir(f"{root}/bronze")) == ["r000000001", "r000000017"]
+    ledger = spark.read.parquet(appender.ledger_path).orderBy("delivered_at", "source_file").collect()
+    assert [r.version for r in ledger] == list(range(1, 61))
+    want = Counter(tuple(r) for r in feed.select("source_file", *appender.bronze().columns[4:]).collect())
+    assert bronze_multiset(appender.bronze()) == want
+
+
 def test_kpi_history_is_cumulative_and_replaces_rerun_days(spark):
     feed = made_up_feed(spark).withColumn("raw_id", F.col("record_id").cast("string"))
     ctx = RunContext("hist", dt.datetime(2024, 3, 1, tzinfo=UTC))
