@@ -94,6 +94,21 @@ def test_bronze_takes_a_backlog_in_few_passes(spark):
     assert bronze_multiset(appender.bronze()) == want
 
 
+def test_golden_merges_a_backlog_in_few_passes(spark):
+    feed = backlog(spark).cache()
+    root = tempfile.mkdtemp(prefix="backlog-golden-")
+    appender, upserter = BronzeAppender(spark, root), GoldenUpserter(spark, root)
+    appender.run(feed)
+    assert upserter.run(appender, delivery_schedule(feed)) == 60
+    assert sorted(os.listdir(f"{root}/segments")) == ["s000000001", "s000000017"]
+    golden = upserter.golden().cache()
+    assert golden.agg(F.sum("source_count")).first()[0] == feed.count()
+    # Sushi Go is in the third file only, Pizza Place in all three.
+    seen = {r.canonical_name: (r.first_seen_at, r.last_seen_at) for r in golden.where("canonical_phone_e164 IS NOT NULL").collect()}
+    first, last = dt.datetime(2024, 1, 10), dt.datetime(2024, 2, 1)
+    assert seen == {"sushi go": (last, last), "pizza place express": (first, last)}
+
+
 def test_kpi_history_is_cumulative_and_replaces_rerun_days(spark):
     feed = made_up_feed(spark).withColumn("raw_id", F.col("record_id").cast("string"))
     ctx = RunContext("hist", dt.datetime(2024, 3, 1, tzinfo=UTC))
