@@ -123,6 +123,11 @@ def test_empty_name_with_address_uses_the_pair_key(spark):
     assert (xw.merge_reason, xw.restaurant_id) == ("name_address_exact", "32e4f974-b3eb-562c-b025-938974f66207")
 
 
+def test_uuid5_hashes_its_key_once(spark):
+    plan = spark.range(1).select(uuid5(F.col("id").cast("string")).alias("u"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha1(") == 1
+
+
 def test_uuid5_matches_python(spark):
     keys = ["+14165550101", "", "ünïcode ✓", "a|b"] + [str(i) for i in range(200)]
     df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "k string").select("k", uuid5(F.col("k")).alias("u"))
