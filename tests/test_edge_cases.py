@@ -6,6 +6,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dinerlake.operators.clean import with_clean_columns
+from dinerlake.operators.enrich import entity_slugs
+from dinerlake.operators.resolve import keyed_records
+from dinerlake.streaming.streams import PROVIDER_SCHEMA
+from tests.fixture_rows import CTX, made_up_feed
 from dinerlake.functions import text
 from dinerlake.functions.ids import uuid5
 from dinerlake.functions.rates import percent
@@ -179,3 +184,13 @@ def test_provider_latest_response_counts_copies_once(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.response_id, r.status, r.attempts, str(r.last_success_at)) == (3, "pending", 3, "2024-01-02 00:01:00")
+
+
+def keyed_and_responses(spark):
+    keyed = keyed_records(with_clean_columns(made_up_feed(spark).withColumn("raw_id", F.col("record_id").cast("string")), CTX))
+    return keyed, spark.createDataFrame([], PROVIDER_SCHEMA)
+
+
+def test_entity_slugs_hash_each_key_once(spark):
+    plan = entity_slugs(keyed_and_responses(spark)[0])._jdf.queryExecution().analyzed().toString()
+    assert plan.count("sha1(") == 1
