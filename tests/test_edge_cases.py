@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinerlake.operators.clean import with_clean_columns
-from dinerlake.operators.enrich import entity_slugs
+from dinerlake.operators.enrich import entity_slugs, provider_enriched
 from dinerlake.operators.resolve import keyed_records
 from dinerlake.streaming.streams import PROVIDER_SCHEMA
 from tests.fixture_rows import CTX, made_up_feed
@@ -194,3 +194,7 @@ def keyed_and_responses(spark):
 def test_entity_slugs_hash_each_key_once(spark):
     plan = entity_slugs(keyed_and_responses(spark)[0])._jdf.queryExecution().analyzed().toString()
     assert plan.count("sha1(") == 1
+
+def test_provider_attributes_hash_each_key_once(spark):
+    plan = provider_enriched(*keyed_and_responses(spark), CTX)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("sha1(") == 1
