@@ -32,7 +32,7 @@ def pair_node() -> Column:
     """An unambiguous id of the exact (name, address) pair."""
     return F.when(
         F.col("name_clean").isNotNull() & F.col("address_clean").isNotNull(),
-        F.concat(F.lit("a"), F.sha2(F.to_json(F.array("name_clean", "address_clean")), 256)),
+        F.concat(F.lit("a"), F.md5(F.to_json(F.array("name_clean", "address_clean")))),
     )
 
 
@@ -98,10 +98,10 @@ def linked_components(keyed: DataFrame, workdir: str) -> DataFrame:
     """
     keys = F.array_compact(F.array(phone_node(), pair_node()))
     nodes = materialize(keyed.select("raw_id", "restaurant_id", keys.alias("keys")), f"{workdir}/nodes")
-    links = nodes.select("restaurant_id", F.explode("keys").alias("key")).distinct()
+    links = nodes.select("restaurant_id", F.explode("keys").alias("key"))
     shared = links.groupBy("key").agg(F.min("restaurant_id").alias("least"), F.max("restaurant_id").alias("most"))
     edges = (
-        links.join(shared.where("least != most"), "key")
+        links.distinct().join(shared.where("least != most"), "key")
         .where("restaurant_id != least")
         .select(F.col("restaurant_id").alias("src"), F.col("least").alias("dst"))
     )

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dinerlake.operators.components import connected_components, linked_components
+from dinerlake.operators.components import connected_components, linked_components, pair_node
 from dinerlake.operators.fuzzy import similar_name_pairs, trigrams
 
 
@@ -95,3 +95,8 @@ def test_similar_pairs_match_all_pairs(spark):
             if s >= threshold:
                 want[(a, b)] = round(s, 9)
         assert got == want, threshold
+
+
+def test_name_and_address_nodes_are_short(spark):
+    df = spark.sql("SELECT 'noodle bar' name_clean, '5 Bay St' address_clean").select(pair_node().alias("node"))
+    assert len(df.first().node) == 33
