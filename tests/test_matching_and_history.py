@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fixture_rows import made_up_feed
 from dinerlake import jobs
 from dinerlake.context import RunContext
 from dinerlake.operators import matching
@@ -92,3 +93,11 @@ def test_versions_open_only_on_changes(spark, tmp_path):
     got = history.table().orderBy("valid_from").select("valid_from", "valid_to", "is_current", "name", "categories").collect()
     first, third = days[0].date(), days[2].date()
     assert [tuple(r) for r in got] == [(first, third, False, "b", [None]), (third, None, True, "c", ["Pizza", None])]
+
+
+def test_matching_stores_only_compared_columns(spark, tmp_path):
+    made_up_feed(spark).write.parquet(str(tmp_path / "listing_feed.parquet"))
+    groups = jobs.learned_business_matching(spark, str(tmp_path))
+    assert groups.count() == 9
+    records = spark.read.parquet(groups.inputFiles()[0].rsplit("/groups/", 1)[0] + "/records")
+    assert not {"category", "restaurant_price_range", "batch_id", "observed_at"} & set(records.columns)
