@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,8 +13,10 @@ from dinerlake.operators.clean import normalize_address
 from dinerlake.sources.tables import materialize
 
 EARTH_RADIUS_M = 6_371_008.8
-# Width of the first search cells in degrees, about 100 metres.
-FIRST_CELL = 2.0**-10
+# Points that a first search cell holds at most on average over the whole area, of which
+# much is empty, and its least width in degrees.
+FIRST_POINTS = 0.25
+LEAST_CELL = 2.0**-20
 _LAT, _LON = "restaurant_latitude", "restaurant_longitude"
 
 
@@ -63,6 +67,19 @@ def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) ->
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def first_cell(points: DataFrame) -> tuple[float, float]:
+    """(width of the first search cells, extent of all ``points``) in degrees.
+
+    The width follows the density, so a restaurant meets as many others in a large table as in a small one.
+    """
+    height, breadth = F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")
+    n, height, breadth = points.agg(F.count(F.lit(1)), height, breadth).first()
+    if not n:
+        return LEAST_CELL, 0.0
+    width = math.sqrt(FIRST_POINTS * max(height, LEAST_CELL) * max(breadth, LEAST_CELL) / n)
+    return max(LEAST_CELL, 2.0 ** math.floor(math.log2(width))), max(height, breadth)
+
+
 def nearest_restaurants(points: DataFrame, workdir: str, k: int = 5) -> DataFrame:
     """(business_id, neighbour_rank, neighbour_id, distance_m): the ``k`` nearest others of each restaurant.
 
@@ -79,8 +96,8 @@ def nearest_restaurants(points: DataFrame, workdir: str, k: int = 5) -> DataFram
     by_id = Window.partitionBy("lat", "lon").orderBy("business_id")
     others = points.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
     others = materialize(others.select(F.col("business_id").alias("neighbour_id"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon")), f"{workdir}/others")
-    extent = points.agg(F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon"))).first()[0] or 0.0
-    width, asking, found = FIRST_CELL, points, []
+    width, extent = first_cell(points)
+    asking, found = points, []
     nearest = Window.partitionBy("business_id").orderBy("distance_m", "neighbour_id")
     while True:
         last = width > extent
