@@ -28,12 +28,11 @@ FULL = 1_000_000
 def _statements(keyed: DataFrame, manifest: DataFrame) -> DataFrame:
     """(restaurant_id, attribute, value, sender, n), with a NULL value where nothing is stated."""
     stated = [F.struct(F.lit(a).alias("attribute"), F.nullif(c, F.lit("")).alias("value")) for a, c in ATTRIBUTES.items()]
-    per_file = keyed.select("restaurant_id", "source_file", F.inline(F.array(*stated)))
-    per_file = per_file.groupBy("restaurant_id", "attribute", "value", "source_file").agg(F.count(F.lit(1)).alias("n"))
-    sent = per_file.join(manifest.select("source_file", "sender"), "source_file", "left")
+    sent = keyed.join(manifest.select("source_file", "sender"), "source_file", "left")
+    sent = sent.select("restaurant_id", "sender", F.inline(F.array(*stated)))
+    counts = sent.groupBy("restaurant_id", "attribute", "value", "sender").agg(F.count(F.lit(1)).alias("n"))
     # Senders are joined by a key that is never NULL.
-    sent = sent.withColumn("sender_key", F.to_json(F.array("sender")))
-    return sent.groupBy("restaurant_id", "attribute", "value", "sender", "sender_key").agg(F.sum("n").alias("n"))
+    return counts.withColumn("sender_key", F.to_json(F.array("sender")))
 
 
 def credible_attributes(keyed: DataFrame, manifest: DataFrame, workdir: str) -> tuple[DataFrame, DataFrame]:

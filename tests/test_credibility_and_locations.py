@@ -11,7 +11,7 @@ import duckdb
 
 from dinerlake import jobs
 from dinerlake.operators import locations
-from dinerlake.operators.credibility import credible_attributes
+from dinerlake.operators.credibility import _statements, credible_attributes
 from dinerlake.operators.enrich import rating_at_delivery
 from tests.compare import diff
 
@@ -102,6 +102,14 @@ def test_nearest_restaurants_equal_all_pairs(spark, tmp_path):
     assert locations.nearest_restaurants(df.where("false"), str(tmp_path / "none")).collect() == []
 
 
+def test_first_search_cells_shrink_as_points_grow_denser(spark):
+    def width(side):
+        grid = spark.range(side * side).selectExpr(f"(id % {side}) / ({side} - 1) AS lat", f"(id div {side}) / ({side} - 1) AS lon")
+        return locations.first_cell(grid)[0]
+
+    assert width(64) == width(16) / 4
+
+
 REPAIRED_SQL = """
 WITH r AS (SELECT DISTINCT ON (record_id) * FROM listing_feed ORDER BY record_id, delivered_at, source_file),
 a AS (SELECT record_id, restaurant_latitude lat, restaurant_longitude lon,
@@ -124,3 +132,11 @@ def test_repaired_locations_match_sql(spark, data_root):
     want = con.execute(REPAIRED_SQL).fetchall()
     got = jobs.repair_locations(spark, odd).collect()
     assert not any(diff(got, want)) and {r.location_source for r in got} == {"own", "swapped", "postal_code", None}
+
+
+def test_statements_are_counted_in_one_aggregation(spark):
+    keyed = spark.sql("SELECT 'e' restaurant_id, 'f' source_file, 'n' name_clean, 'a' address_clean, 'w' website_domain, 'b' price_band")
+    counted = _statements(keyed, spark.sql("SELECT 'f' source_file, 's' sender"))
+    assert counted._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 1
+    assert {(r.attribute, r.value, r.sender, r.n) for r in counted.collect()} == {
+        ("name", "n", "s", 1), ("address", "a", "s", 1), ("website_domain", "w", "s", 1), ("price_band", "b", "s", 1)}
