@@ -187,6 +187,7 @@ def test_provider_latest_response_counts_copies_once(spark):
 
 
 def keyed_and_responses(spark):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)  # plans are read whole
     keyed = keyed_records(with_clean_columns(made_up_feed(spark).withColumn("raw_id", F.col("record_id").cast("string")), CTX))
     return keyed, spark.createDataFrame([], PROVIDER_SCHEMA)
 
