@@ -12,6 +12,7 @@ from dinerlake.context import RunContext
 from dinerlake.operators.clean import clean_listings
 from dinerlake.operators.enrich import provider_latest_response
 from dinerlake.operators.resolve import golden_records
+from dinerlake.plans import incremental
 from dinerlake.plans.incremental import BronzeAppender, GoldenUpserter, delivery_schedule
 from dinerlake.plans.history import HISTORY_SCHEMA, append_history, daily_snapshots
 from dinerlake.operators.resolve import keyed_records
@@ -94,6 +95,15 @@ def test_bronze_takes_a_backlog_in_few_passes(spark):
     assert bronze_multiset(appender.bronze()) == want
 
 
+def test_bronze_files_are_small_enough_to_deal_out(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BRONZE_FILE", 2, raising=False)
+    feed = made_up_feed(spark).coalesce(1)
+    appender = BronzeAppender(spark, tempfile.mkdtemp(prefix="bronze-files-"))
+    appender.run(feed)
+    sizes = [r["count"] for r in appender.bronze().groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) == 2 and sum(sizes) == feed.count()
+
+
 def test_golden_merges_a_backlog_in_few_passes(spark):
     feed = backlog(spark).cache()
     root = tempfile.mkdtemp(prefix="backlog-golden-")
