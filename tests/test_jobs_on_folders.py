@@ -66,6 +66,14 @@ def test_provider_status_of_unnamed_listings_needs_no_copy_of_the_feed(spark, tm
     assert stored_feeds(spark) == before
 
 
+def test_provider_dimension_of_unnamed_listings_needs_no_copy_of_the_feed(spark, tmp_path):
+    folder = with_unnamed_listings(spark, tmp_path)
+    before = stored_feeds(spark)
+    rated = jobs.provider_entity_dimension(spark, folder).where("yelp_rating IS NOT NULL").collect()
+    assert [(r.yelp_url, r.yelp_review_count, r.is_closed) for r in rated] == [("no-name", 7, True)] * 2
+    assert stored_feeds(spark) == before
+
+
 def test_strict_cleaning_writes_nothing(spark, tmp_path):
     feed = made_up_feed(spark).withColumn("restaurant_price_range", F.lit("Under"))
     feed.write.parquet(f"{tmp_path}/listing_feed.parquet")
